@@ -227,3 +227,64 @@ def exact_variant_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def today() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+# ---- similarity ----------------------------------------------------------------
+
+def _concepts(spark: SparkSession, folder: str) -> DataFrame:
+    return V.current_concepts(*_vocab(spark, folder))
+
+
+def _descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_texts(_t(spark, folder, "med_orders"))
+
+
+def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.functions.similarity import score_all_udf
+    from medweave.session import ship_package
+    ship_package(spark)
+    pairs = _t(spark, folder, "reviewed_matches").select("original_description", "match_term").distinct()
+    scored = pairs.withColumn("_s", score_all_udf()(F.col("original_description"), F.col("match_term")))
+    return scored.select("original_description", "match_term", "_s.ratio", "_s.token_set", "_s.lite")
+
+
+def best_match_join(spark: SparkSession, folder: str, level: str = "VTMID") -> DataFrame:
+    from medweave.operators import fuzzy as Z
+    choices = _concepts(spark, folder).where(F.col("id_level") == level)
+    best = Z.best_match(_descriptions(spark, folder), "original_description", choices)
+    return best.select("original_description", "match_id", "match_term", "score")
+
+
+def top_k_matches(spark: SparkSession, folder: str, k: int = 5, cutoff: int = 0) -> DataFrame:
+    from medweave.operators import fuzzy as Z
+    choices = _concepts(spark, folder).where(F.col("id_level") == "VPID")
+    return Z.top_k_matches(_descriptions(spark, folder), "original_description", choices, k, cutoff)
+
+
+def diluent_match(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.functions import rules as R
+    from medweave.operators import fuzzy as Z
+
+    def routed(text, diluent):
+        return (F.instr(text, diluent) > 0) & ~text.startswith(diluent)
+
+    return Z.routed_match(_descriptions(spark, folder), "original_description", _concepts(spark, folder),
+                          R.DILUENTS, R.THRESHOLDS["diluent"], "fuzzy_diluent", "fuzzy_diluent_low_score", routed)
+
+
+def free_from_match(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.functions import rules as R
+    from medweave.operators import fuzzy as Z
+
+    def routed(text, _route):
+        return F.instr(text, F.lit(" free ")) > 0
+
+    return Z.routed_match(_descriptions(spark, folder), "original_description", _concepts(spark, folder),
+                          ["free"], R.THRESHOLDS["free_from"], "fuzzy_x_free", "fuzzy_x_free_low_score", routed)
+
+
+def full_vocabulary_match(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.functions import rules as R
+    from medweave.operators import fuzzy as Z
+    return Z.full_vocabulary_match(_descriptions(spark, folder), "original_description", _concepts(spark, folder),
+                                   R.THRESHOLDS["full_vocabulary"])

@@ -56,3 +56,30 @@ def output_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the output folder for one run's scratch tables."""
     return f"{output_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_SETTING = "medweave.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Spark copies a file added with ``addPyFile`` from the driver to every
+    executor. On a cluster that already installs the package this is
+    harmless.
+    """
+    if spark.conf.get(_SHIPPED_SETTING, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="medweave-pkg-"), "medweave.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("medweave", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_SETTING, "true")
