@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 from medweave.functions import rules as R
 from medweave.functions import text as X
 from medweave.operators.vocabulary import bounded_broadcast, num
+from medweave.session import cut_lineage
 
 ORDINALS = r"\d+\s*rd|\d+\s*st|\d+\s*th|\d+\s*nd"
 _SEP = "\u0001"
@@ -42,56 +43,58 @@ def _pairs(piece: Column) -> tuple[Column, Column]:
     return values, units
 
 
-def extract_strengths(text: Column, dose_forms: list[str]) -> Column:
-    """Strength and unit slots of a description, as a struct named like the vocabulary's slots.
+def with_strengths(df: DataFrame, text_col: str, dose_forms: list[str], out: str = "extracted") -> DataFrame:
+    """Adds a struct of strength and unit slots, named like the vocabulary's slots.
 
     Texts with a '/' or a hyphen between words are one piece. Others split on
     '+', else on ' in ' (which counts as a piece of its own) unless a dose
     form is named; ordinals such as '3rd' are dropped. Piece 0 fills the
     first three numerator slots, piece 1 the second denominator and piece 2
     the denominator, each with the last of its first three pairs; a pair in
-    any later piece voids the result.
+    any later piece voids the result. Intermediate columns keep each
+    sub-expression evaluated once.
     """
+    text = F.col(text_col)
     lowered = F.lower(text)
     forms = [f.lower() for f in dose_forms]
     has_form = reduce(lambda a, b: a | b, [F.instr(lowered, F.lit(f)) > 0 for f in forms], F.lit(False))
     one_piece = text.contains("/") | text.rlike(r"[a-zA-Z]{2,}-+[a-zA-Z]{3,}")
     in_split = F.split(F.regexp_replace(text, r"(\sin\s)", f"{_SEP}$1{_SEP}"), _SEP)
-    pieces = (F.when(one_piece, F.array(text))
-              .when(text.contains("+"), F.split(text, r"\+"))
-              .when(text.rlike(r"\sin\s") & has_form, F.array(text))
-              .when(text.rlike(r"\sin\s"), in_split)
-              .otherwise(F.array(text)))
-    pieces = F.when(one_piece, pieces).otherwise(F.transform(pieces, lambda p: F.regexp_replace(p, ORDINALS, "")))
-    n = F.size(pieces)
-
-    def pair_arrays(i: int):
-        piece = F.get(pieces, i)
-        return _pairs(F.coalesce(piece, F.lit("")))
-
-    v0, u0 = pair_arrays(0)
-    v1, u1 = pair_arrays(1)
-    v2, u2 = pair_arrays(2)
-
-    def at(arr: Column, i: int) -> Column:
-        return _strip_pair_part(F.get(arr, i))
-
-    def last3(arr: Column) -> Column:
-        k = F.least(F.size(arr), F.lit(3))
-        return F.when(k > 0, _strip_pair_part(F.get(arr, k - 1)))
-
-    later_pairs = F.exists(F.slice(pieces, 4, 1 << 20),
-                           lambda p: F.size(F.regexp_extract_all(p, F.lit(R.STRENGTH_PAIR_PATTERN), 1)) > 0)
-    void = F.coalesce((n > 3) & later_pairs, F.lit(False))
+    split = (F.when(text.contains("+"), F.split(text, r"\+"))
+             .when(text.rlike(r"\sin\s") & has_form, F.array(text))
+             .when(text.rlike(r"\sin\s"), in_split)
+             .otherwise(F.array(text)))
+    staged = df.withColumn("_pieces", F.when(one_piece, F.array(text)).otherwise(
+        F.transform(split, lambda p: F.regexp_replace(p, ORDINALS, ""))))
+    pieces = F.col("_pieces")
+    for i in range(3):
+        piece = F.coalesce(F.get(pieces, i), F.lit(""))
+        staged = (staged.withColumn(f"_v{i}", F.regexp_extract_all(piece, F.lit(R.STRENGTH_PAIR_PATTERN), 1))
+                  .withColumn(f"_u{i}", F.regexp_extract_all(piece, F.lit(R.STRENGTH_PAIR_PATTERN), 3)))
+    later = F.exists(F.slice(pieces, 4, 1 << 20),
+                     lambda p: F.size(F.regexp_extract_all(p, F.lit(R.STRENGTH_PAIR_PATTERN), 1)) > 0)
+    staged = staged.withColumn("_n", F.size(pieces)).withColumn("_void", F.coalesce((F.size(pieces) > 3) & later,
+                                                                                      F.lit(False)))
+    n = F.col("_n")
+
+    def at(name: str, i: int) -> Column:
+        return _strip_pair_part(F.get(F.col(name), i))
+
+    def last3(name: str) -> Column:
+        k = F.least(F.size(F.col(name)), F.lit(3))
+        return F.when(k > 0, _strip_pair_part(F.get(F.col(name), k - 1)))
+
     slots = {
-        "SVN": at(v0, 0), "SVU": at(u0, 0),
+        "SVN": at("_v0", 0), "SVU": at("_u0", 0),
         "SVN2": F.lit(None).cast("string"), "SVU2": F.lit(None).cast("string"),
-        "SVD": F.when(n > 2, last3(v2)), "SDU": F.when(n > 2, last3(u2)),
-        "SVN_2": at(v0, 1), "SVU_2": at(u0, 1),
-        "SVD_2": F.when(n > 1, last3(v1)), "SDU_2": F.when(n > 1, last3(u1)),
-        "SVN_3": at(v0, 2), "SVU_3": at(u0, 2),
+        "SVD": F.when(n > 2, last3("_v2")), "SDU": F.when(n > 2, last3("_u2")),
+        "SVN_2": at("_v0", 1), "SVU_2": at("_u0", 1),
+        "SVD_2": F.when(n > 1, last3("_v1")), "SDU_2": F.when(n > 1, last3("_u1")),
+        "SVN_3": at("_v0", 2), "SVU_3": at("_u0", 2),
     }
-    return F.struct(*[F.when(~void, slots[s]).alias(s) for s in R.STRENGTH_SLOTS])
+    struct = F.struct(*[F.when(~F.col("_void"), slots[s]).alias(s) for s in R.STRENGTH_SLOTS])
+    return staged.withColumn(out, struct).drop("_pieces", "_n", "_void", *[f"_{x}{i}" for x in "vu"
+                                                                             for i in range(3)])
 
 
 def strengths_agree(extracted: Column, concept: Column) -> Column:
@@ -122,9 +125,10 @@ def qualifier_mask(text: Column) -> Column:
 
 
 def with_veto_masks(df: DataFrame, text: Column, prefix: str) -> DataFrame:
-    a, b = confusable_masks(text)
-    return (df.withColumn(f"{prefix}_ca", a).withColumn(f"{prefix}_cb", b)
-            .withColumn(f"{prefix}_q", qualifier_mask(text)))
+    staged = df.withColumn("_veto_text", text)
+    a, b = confusable_masks(F.col("_veto_text"))
+    return (staged.withColumn(f"{prefix}_ca", a).withColumn(f"{prefix}_cb", b)
+            .withColumn(f"{prefix}_q", qualifier_mask(F.col("_veto_text"))).drop("_veto_text"))
 
 
 def confusable_veto(left: str = "_d", right: str = "_c") -> Column:
@@ -139,8 +143,8 @@ def qualifier_veto(left: str = "_d", right: str = "_c") -> Column:
 
 
 def veto_text(text: Column) -> Column:
-    """Both sides of a veto are compared in lower-cased, normalised spelling."""
-    return X.normalise_description(F.lower(text))
+    """Both sides of a veto are compared lower-cased, with synonyms normalised."""
+    return X.normalise_synonyms(F.lower(text))
 
 
 # ---- containment join ------------------------------------------------------------------
@@ -213,9 +217,9 @@ def entity_match(descriptions: DataFrame, text_col: str, concepts: DataFrame, do
     """The single concept agreeing on ingredients, site, form and every extracted strength."""
     d = with_description_masks(descriptions.select(text_col).distinct(), text_col)
     c = with_concept_masks(concepts)
-    hits = containment_join(d, text_col, c, with_site_form=True)
-    extracted = extract_strengths(F.col(text_col), dose_forms)
-    agreeing = hits.where(strengths_agree(extracted, F.col("strengths")))
+    hits = cut_lineage(containment_join(d, text_col, c, with_site_form=True))
+    texts = with_strengths(hits.select(text_col).distinct(), text_col, dose_forms)
+    agreeing = hits.join(texts, text_col).where(strengths_agree(F.col("extracted"), F.col("strengths")))
     w = Window.partitionBy(text_col)
     unique = agreeing.withColumn("_n", F.count(F.lit(1)).over(w)).where("_n = 1")
     return unique.select(text_col, F.col("concept_id").alias("match_id"), F.lit(level).alias("id_level"),

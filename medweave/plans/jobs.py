@@ -288,3 +288,281 @@ def full_vocabulary_match(spark: SparkSession, folder: str) -> DataFrame:
     from medweave.operators import fuzzy as Z
     return Z.full_vocabulary_match(_descriptions(spark, folder), "original_description", _concepts(spark, folder),
                                    R.THRESHOLDS["full_vocabulary"])
+
+
+def ingredient_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingredient words of each description against ingredient phrases, by token sort."""
+    from medweave.functions import rules as R
+    from medweave.operators import fuzzy as Z
+    words = _stop_words(spark, folder)
+    texts = _descriptions(spark, folder)
+    stripped = texts.select("original_description",
+                            X.strip_to_ingredient(F.col("original_description"), V.stop_array(words))
+                            .alias("_ingredient"))
+    roots = ingredient_to_root(spark, folder)
+    queries = stripped.where(F.col("_ingredient") != "")
+    best = Z.best_token_sort(queries, "_ingredient", roots, "phrase")
+    j = queries.join(best, "_ingredient", "left").join(roots, "phrase", "left")
+    unique = F.coalesce(F.col("n_vtm") == 1, F.lit(False))
+    ok = unique & (F.col("score") >= R.THRESHOLDS["ingredient"])
+    reason = (F.when(~unique, F.lit("fuzzy_moiety_no_unique_vtm"))
+              .when(F.col("score") < R.THRESHOLDS["ingredient"], F.lit("fuzzy_moiety_low_score")))
+    decided = j.select("original_description", F.when(ok, F.col("vtm_id")).alias("match_id"),
+                       F.when(ok, F.lit("VTMID")).alias("id_level"), F.col("score").cast("int").alias("score"),
+                       F.when(ok, F.lit("fuzzy_moiety_vtm")).alias("match_level"),
+                       F.when(~ok, reason).alias("reason"))
+    empty = stripped.where(F.col("_ingredient") == "").select(
+        "original_description", F.lit(None).cast("string").alias("match_id"),
+        F.lit(None).cast("string").alias("id_level"), F.lit(None).cast("int").alias("score"),
+        F.lit(None).cast("string").alias("match_level"), F.lit("fuzzy_moiety_no_moieties").alias("reason"))
+    return decided.unionByName(empty)
+
+
+# ---- entity ------------------------------------------------------------------------
+
+def containment_join(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import entity as N
+    hits = N.containment_join(_descriptions(spark, folder), "original_description",
+                              parsed_concepts(spark, folder), with_site_form=False, vetoes=False)
+    return hits.select("original_description", "concept_id", "id_level", F.col("n_moieties").cast("int"))
+
+
+def _forms(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(r["DESC"] for r in _t(spark, folder, "form").select("DESC").distinct().collect())
+
+
+def extract_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import entity as N
+    texts = _descriptions(spark, folder)
+    out = N.with_strengths(texts, "original_description", _forms(spark, folder), "_s")
+    return out.select("original_description", "_s.*")
+
+
+def _prepared_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.plans import pipeline as P
+    keys = (_t(spark, folder, "med_orders").where(F.col("medication_name_value").isNotNull())
+            .select(*I.key_columns()).distinct())
+    # The rewrite chain is long; materialise it once instead of letting later filters inline it.
+    return P._cut(P.normalise_keys(keys))
+
+
+def entity_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity matches of each normalised, form-composed description: AMP first, then VMP."""
+    from medweave.operators import entity as N
+    texts = _prepared_keys(spark, folder).select("description").distinct()
+    parsed = parsed_concepts(spark, folder)
+    forms = _forms(spark, folder)
+    amps = N.entity_match(texts, "description", parsed.where(F.col("id_level") == "APID"), forms, "APID")
+    rest = texts.join(amps.select("description"), "description", "left_anti")
+    vmps = N.entity_match(rest, "description", parsed.where(F.col("id_level") == "VPID"), forms, "VPID")
+    return amps.unionByName(vmps)
+
+
+def ingredient_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingredient candidates per description; descriptions without any get one row of nulls."""
+    from medweave.operators import entity as N
+    texts = _prepared_keys(spark, folder).select("description").distinct()
+    parsed = parsed_concepts(spark, folder)
+    cands = N.ingredient_candidates(texts, "description", parsed.where(F.col("id_level") == "APID"),
+                                    parsed.where(F.col("id_level") == "VPID"))
+    none = texts.join(cands.select("description"), "description", "left_anti")
+    return (cands.select("description", "match_level", "match_id", "match_term")
+            .unionByName(none.select("description", F.lit(None).cast("string").alias("match_level"),
+                                     F.lit(None).cast("string").alias("match_id"),
+                                     F.lit(None).cast("string").alias("match_term"))))
+
+
+def resolve_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept candidates, and rejected descriptions with their reason, in one table."""
+    from medweave.operators import entity as N
+    texts = _prepared_keys(spark, folder).select("description").distinct()
+    parsed = parsed_concepts(spark, folder)
+    cands = N.ingredient_candidates(texts, "description", parsed.where(F.col("id_level") == "APID"),
+                                    parsed.where(F.col("id_level") == "VPID"))
+    kept, rejected = N.resolve_ambiguity(cands, "description")
+    return (kept.select("description", "match_level", "match_id", "match_term",
+                        F.lit(None).cast("string").alias("reason"))
+            .unionByName(rejected.select("description", F.lit(None).cast("string").alias("match_level"),
+                                         F.lit(None).cast("string").alias("match_id"),
+                                         F.lit(None).cast("string").alias("match_term"), "reason")))
+
+
+def tie_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Ties: valid AMPs and VMPs named exactly like the description, rolled up to one ancestor."""
+    from medweave.operators import entity as N
+    concepts = _concepts(spark, folder)
+    texts = _descriptions(spark, folder)
+    cands = concepts.where(F.col("id_level").isin("APID", "VPID")).select(
+        F.col("display_name").alias("original_description"), F.col("concept_id").alias("match_id"), "id_level")
+    tied = cands.join(texts, "original_description", "left_semi")
+    return N.tie_rollup(tied, "original_description", concepts)
+
+
+def veto_qualifiers(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import entity as N
+    pairs = (_t(spark, folder, "reviewed_matches")
+             .where(F.col("original_description").isNotNull() & F.col("match_term").isNotNull())
+             .select("original_description", "match_term").distinct())
+    a = N.qualifier_mask(N.veto_text(F.col("original_description")))
+    b = N.qualifier_mask(N.veto_text(F.col("match_term")))
+    return pairs.withColumn("vetoed", a != b)
+
+
+def veto_confusables(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import entity as N
+    pairs = (_t(spark, folder, "reviewed_matches")
+             .where(F.col("original_description").isNotNull() & F.col("match_term").isNotNull())
+             .select("original_description", "match_term").distinct())
+    d = N.with_veto_masks(pairs, N.veto_text(F.col("original_description")), "_d")
+    c = N.with_veto_masks(d, N.veto_text(F.col("match_term")), "_c")
+    return c.select("original_description", "match_term", N.confusable_veto().alias("vetoed"))
+
+
+def top_scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed match terms of each description scored by the weighted measure; ties for best kept."""
+    from medweave.operators import fuzzy as Z
+    cands = (_t(spark, folder, "reviewed_matches").where(F.col("match_term").isNotNull())
+             .select("original_description", "match_id", "match_term").distinct())
+    top = Z.top_scoring(cands, "original_description", "original_description", "match_term")
+    return top.select("original_description", "match_id", "match_term", F.col("confidence_score").alias("score"))
+
+
+def _linked_inputs(spark: SparkSession, folder: str):
+    from medweave.operators import entity as N
+    from medweave.plans import pipeline as P
+    vocab = P.read_vocabulary(spark, folder)
+    texts = _prepared_keys(spark, folder).select("description").distinct()
+    cands = N.ingredient_candidates(texts, "description", vocab.amp_parsed, vocab.vmp_parsed)
+    kept, _ = N.resolve_ambiguity(cands, "description")
+    return vocab, kept
+
+
+def linked_root_match(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.plans import pipeline as P
+    vocab, kept = _linked_inputs(spark, folder)
+    return P.linked_root_stage(kept.select("description").distinct(), vocab)
+
+
+def linked_match(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.plans import pipeline as P
+    vocab, kept = _linked_inputs(spark, folder)
+    return P.linked_stage(kept, vocab)
+
+
+def fuzzy_dedupe(spark: SparkSession, folder: str, threshold: int = 70) -> DataFrame:
+    from medweave.operators import dedupe as D
+    items = (_t(spark, folder, "med_orders").where(F.col("medication_name_value").isNotNull())
+             .select(F.col("medication_name_value").alias("item")).distinct())
+    return D.fuzzy_dedupe(items, "item", threshold)
+
+
+# ---- evaluation -----------------------------------------------------------------------
+
+def apply_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    return EV.apply_reviews(_t(spark, folder, "reviewed_matches"))
+
+
+def review_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    return EV.review_conflicts(_t(spark, folder, "reviewed_matches"))
+
+
+def join_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    return EV.join_ground_truth(_t(spark, folder, "reviewed_matches"), _t(spark, folder, "ground_truth"),
+                                V.all_concept_ids(*_vocab(spark, folder)))
+
+
+def accuracy_summary(spark: SparkSession, folder: str, out: str | None = None, run_id: str = "1") -> DataFrame:
+    """Accuracy counts against ground truth; appended to the accuracy table with run id and time."""
+    from medweave.operators import evaluate as EV
+    joined = join_ground_truth(spark, folder)
+    summary = EV.accuracy_summary(joined, EV.lineage(*_vocab(spark, folder))).cache()
+    target = out or f"{output_dir(spark)}/accuracy"
+    (summary.withColumn("match_datetime", F.lit(today()).cast("timestamp")).withColumn("run_id", F.lit(run_id))
+     .write.mode("append").parquet(target))
+    return summary
+
+
+def attach_terms(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    gt = _t(spark, folder, "ground_truth").select("original_description", "ws_id", "ws_id_level").distinct()
+    return EV.attach_terms(gt, *_vocab(spark, folder)).select("original_description", "ws_id", "ws_id_level",
+                                                              "match_term")
+
+
+def promote_ambiguous_leaf(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    gt = (_t(spark, folder, "ground_truth").where(F.col("ws_id_level") == "AMP")
+          .select("original_description", "ws_id").distinct())
+    return EV.promote_ambiguous_leaf(gt, _t(spark, folder, "amp"), _t(spark, folder, "vmp"))
+
+
+def table_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import evaluate as EV
+    r = _t(spark, folder, "reviewed_matches")
+    a = r.where(F.col("episode_name").startswith("review_2024"))
+    b = r.where(F.col("episode_name").startswith("review_2025"))
+    return EV.table_diff(a, b, ["original_description", "form_in_text", "match_id"])
+
+
+def score_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.functions.similarity import score_udf
+    from medweave.operators import evaluate as EV
+    from medweave.session import ship_package
+    ship_package(spark)
+    r = (_t(spark, folder, "reviewed_matches")
+         .where(F.col("original_description").isNotNull() & F.col("match_term").isNotNull())
+         .withColumn("_s", EV.review_score(F.col("score"))))
+    pairs = (r.where(F.col("_s").isNotNull()).groupBy("original_description", "match_term")
+             .agg(F.min(F.col("_s") == 1).alias("correct"), F.max(F.col("_s").isin(3.0, 4.0)).alias("wrong")))
+    scored = pairs.withColumn("lite", score_udf("lite")(F.col("original_description"), F.col("match_term")))
+    return EV.score_threshold_curve(scored)
+
+
+# ---- analytics ---------------------------------------------------------------------
+
+def top_descriptions(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    from medweave.operators import analytics as A
+    return A.top_descriptions(_t(spark, folder, "med_orders"), k)
+
+
+def approx_distinct_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import analytics as A
+    return A.approx_distinct_descriptions(_t(spark, folder, "med_orders"))
+
+
+def frequent_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import analytics as A
+    return A.frequent_descriptions(_t(spark, folder, "med_orders"))
+
+
+def new_keys_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from medweave.operators import analytics as A
+    return A.new_keys_by_month(_t(spark, folder, "med_orders"))
+
+
+# ---- intake batches ---------------------------------------------------------------------
+
+def stage_pending_batch(spark: SparkSession, folder: str, budget: int = 10000, out: str | None = None) -> DataFrame:
+    """Keys of the pending requests within budget; logs them as running and writes the batch."""
+    from medweave.plans import runs as RN
+    store = RN.Store(out or f"{output_dir(spark)}/staging")
+    requests = _t(spark, folder, "requests")
+    taken = I.pending_submissions(requests, RN.all_responses(spark, folder, store), budget).cache()
+    lines = _t(spark, folder, "med_orders")
+    chosen = lines.join(F.broadcast(taken), ["dataset_id", "submission_id"], "left_semi")
+    I.drop_null_text(chosen)
+    staged = I.stage_batch(lines, taken)
+    RN.log_status(spark, store, taken, "running", "staging", today())
+    staged.write.mode("overwrite").parquet(f"{store.root}/staged_batch")
+    return spark.read.parquet(f"{store.root}/staged_batch")
+
+
+def unseen_batch(spark: SparkSession, folder: str, n: int = 10000, out: str | None = None) -> DataFrame:
+    from medweave.plans import runs as RN
+    store = RN.Store(out or f"{output_dir(spark)}/live")
+    keys = (_t(spark, folder, "med_orders").where(F.col("medication_name_value").isNotNull())
+            .select(*I.key_columns()))
+    return I.unseen_batch(keys, RN.decided_keys(spark, store), n)

@@ -37,7 +37,7 @@ from medweave.operators import evaluate as EV
 from medweave.operators import exact as E
 from medweave.operators import fuzzy as Z
 from medweave.operators import vocabulary as V
-from medweave.session import checkpoint_dir
+from medweave.session import cut_lineage
 
 KEY = ["original_description", "form_in_text"]
 TEXT = "description"
@@ -58,10 +58,10 @@ LOOKUP_SCHEMA = T.StructType([
     T.StructField("match_term", T.StringType()),
     T.StructField("id_level", T.StringType()),
     T.StructField("match_level", T.StringType()),
+    T.StructField("score", T.IntegerType()),
     T.StructField("match_datetime", T.TimestampType()),
     T.StructField("version_id", T.StringType()),
     T.StructField("run_id", T.StringType()),
-    T.StructField("score", T.IntegerType()),
 ])
 
 UNMAPPABLE_SCHEMA = T.StructType([
@@ -75,8 +75,7 @@ UNMAPPABLE_SCHEMA = T.StructType([
 
 def _cut(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder: cuts lineage, survives lost executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 @dataclass
@@ -305,8 +304,8 @@ def publish(outcomes: DataFrame, vocab: Vocabulary, reviews: DataFrame | None, r
     named = matched.join(names, (F.col("match_id") == F.col("_cid")) & (F.col("id_level") == F.col("_lvl")), "left")
     stamp = F.lit(when).cast("timestamp")
     lookup = named.select(*KEY, "match_id", "match_term", "id_level", "match_level",
-                          stamp.alias("match_datetime"), F.lit(version_id).alias("version_id"),
-                          F.lit(run_id).alias("run_id"), F.col("score").cast("int").alias("score"))
+                          F.col("score").cast("int").alias("score"), stamp.alias("match_datetime"),
+                          F.lit(version_id).alias("version_id"), F.lit(run_id).alias("run_id"))
     unmappable = rejected.select(*KEY, "reason", stamp.alias("match_datetime"), F.lit(run_id).alias("run_id"))
     return lookup, unmappable
 

@@ -83,3 +83,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("medweave", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_SETTING, "true")
+
+
+def cut_lineage(df):
+    """Reliable checkpoint to the shared checkpoint folder: cuts lineage, survives lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
