@@ -181,7 +181,8 @@ def containment_join(descriptions: DataFrame, text_col: str, concepts: DataFrame
                 .groupBy("concept_id", "id_level")
                 .agg(F.min(F.struct("_df", "_tok")).alias("_a"))
                 .select("concept_id", "id_level", F.col("_a._tok").alias("_anchor")))
-    c_indexed = c.join(anchored, ["concept_id", "id_level"], "left")
+    # The anchored index is vocabulary-sized: materialise it once for the size checks and the join.
+    c_indexed = cut_lineage(c.join(anchored, ["concept_id", "id_level"], "left"))
     tokened = c_indexed.where(F.col("_anchor").isNotNull())
     tokenless = c_indexed.where(F.col("_anchor").isNull())
     probes = d.select("*", F.explode(F.array_distinct("_dtokens")).alias("_anchor"))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from medweave.functions import similarity as S
 from medweave.functions import text as X
-from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, with_order
+from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, row_count, with_order
 from medweave.session import ship_package
 
 SALT_BUCKETS = 16
@@ -57,7 +57,7 @@ def length_band_pairs(left: DataFrame, left_text: str, right: DataFrame, right_t
     la = F.length(F.col(left_text))
     n = _scoring_partitions(left.sparkSession)
     probes = left.where(la > 0).withColumn("_len", la).repartition(n, F.col(left_text))
-    if exploded.count() <= BROADCAST_ROW_LIMIT:
+    if row_count(exploded) <= BROADCAST_ROW_LIMIT:
         return probes.join(F.broadcast(exploded), keys).drop("_len")
     salted_probes = probes.withColumn("_salt", F.pmod(F.xxhash64(F.col(left_text)), F.lit(SALT_BUCKETS)))
     salted = exploded.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))

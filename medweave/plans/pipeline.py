@@ -147,13 +147,13 @@ def exact_stage(prepared: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, Data
 
 def entity_stage(texts: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, DataFrame]:
     """Entity matches, then ingredient candidates. Returns (decisions, candidates)."""
-    t = texts.select(TEXT).distinct()
+    t = _cut(texts.select(TEXT).distinct())
     amp_hits = N.entity_match(t, TEXT, vocab.amp_parsed, vocab.dose_forms, "APID")
     amp_hits = _cut(amp_hits)
-    rest = t.join(amp_hits.select(TEXT), TEXT, "left_anti")
+    rest = _cut(t.join(amp_hits.select(TEXT), TEXT, "left_anti"))
     vmp_hits = _cut(N.entity_match(rest, TEXT, vocab.vmp_parsed, vocab.dose_forms, "VPID"))
-    rest = rest.join(vmp_hits.select(TEXT), TEXT, "left_anti")
-    candidates = N.ingredient_candidates(rest, TEXT, vocab.amp_parsed, vocab.vmp_parsed)
+    rest = _cut(rest.join(vmp_hits.select(TEXT), TEXT, "left_anti"))
+    candidates = _cut(N.ingredient_candidates(rest, TEXT, vocab.amp_parsed, vocab.vmp_parsed))
     kept, rejected = N.resolve_ambiguity(candidates, TEXT)
     kept = _cut(kept)
     decisions = (_decisions(amp_hits.unionByName(vmp_hits), **{TEXT: F.col(TEXT), "match_id": F.col("match_id"),
