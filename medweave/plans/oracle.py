@@ -274,6 +274,157 @@ SELECT d.original_description, b.match_id, b.id_level,
 FROM d LEFT JOIN best b ON d.sig = b.sig
 """
 
+
+_MONTH_START = "make_timestamp(substr(submission_id, 1, 4)::INTEGER, substr(submission_id, 5, 2)::INTEGER, 1, 0, 0, 0)"
+
+SUBMISSION_PROFILE_SQL = f"""
+WITH base AS (
+  SELECT dataset_id, submission_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE medication_name_value IS NULL) AS n_null_text,
+         count(*) FILTER (WHERE META.EVENT_DATETIME < {_MONTH_START}) AS n_late
+  FROM med_orders GROUP BY 1, 2),
+keys AS (SELECT dataset_id, submission_id, count(*) AS n_keys FROM (
+           SELECT DISTINCT dataset_id, submission_id, lower(medication_name_value) AS t, lower(form_in_text) AS f
+           FROM med_orders WHERE medication_name_value IS NOT NULL) GROUP BY 1, 2),
+d AS (SELECT dataset_id, submission_id, count(*) AS nd FROM (SELECT DISTINCT * FROM med_orders) GROUP BY 1, 2),
+r AS (SELECT DISTINCT dataset_id, submission_id, true AS requested FROM requests)
+SELECT dataset_id, submission_id, n_lines, n_null_text, coalesce(n_keys, 0) AS n_keys, n_lines - nd AS n_repeated,
+       n_late, coalesce(requested, false) AS requested
+FROM base LEFT JOIN keys USING (dataset_id, submission_id) LEFT JOIN d USING (dataset_id, submission_id)
+LEFT JOIN r USING (dataset_id, submission_id)
+"""
+
+_WHITE = "^[\\t\\n\\v\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*$"
+
+QUARANTINED_LINES_SQL = f"""
+WITH g AS (
+  SELECT dataset_id, submission_id, medication_name_value, form_in_text, META.EVENT_ID AS event_id,
+         META.EVENT_DATETIME AS event_datetime, bool_or(META IS NULL) AS no_meta, count(*) AS copies
+  FROM med_orders GROUP BY 1, 2, 3, 4, 5, 6),
+r AS (SELECT DISTINCT dataset_id, submission_id, true AS known FROM requests)
+SELECT dataset_id, submission_id, medication_name_value, form_in_text, event_id, event_datetime, copies,
+  CASE WHEN medication_name_value IS NULL THEN 'null_text'
+       WHEN regexp_matches(medication_name_value, '{_WHITE}') THEN 'blank_text'
+       WHEN no_meta THEN 'no_meta'
+       WHEN known IS NULL THEN 'unknown_request'
+       WHEN event_datetime < {_MONTH_START} THEN 'late' END AS reason
+FROM g LEFT JOIN r USING (dataset_id, submission_id)
+"""
+
+_PENDING = """
+p AS (SELECT DISTINCT r.* FROM requests r WHERE NOT EXISTS (
+        SELECT 1 FROM responses s WHERE s.dataset_id = r.dataset_id AND s.submission_id = r.submission_id
+        AND s.status = 'success')),
+u AS (SELECT dataset_id, submission_id FROM p WHERE distinct_records IS NULL
+      ORDER BY submission_id, dataset_id LIMIT 1),
+m AS (SELECT submission_id, sum(distinct_records) AS s FROM p GROUP BY 1),
+run AS (SELECT submission_id, sum(s) OVER (ORDER BY submission_id) AS c FROM m),
+w AS (SELECT p.dataset_id, p.submission_id FROM p JOIN run USING (submission_id) WHERE c <= 10000),
+f AS (SELECT dataset_id, submission_id FROM p ORDER BY submission_id, dataset_id LIMIT 1),
+taken AS (SELECT * FROM u
+          UNION ALL SELECT * FROM w WHERE NOT EXISTS (SELECT 1 FROM u)
+          UNION ALL SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM u) AND NOT EXISTS (SELECT 1 FROM w))
+"""
+
+PENDING_SUBMISSIONS_SQL = f"WITH {_PENDING} SELECT dataset_id, submission_id FROM taken"
+
+STAGED_BATCH_SQL = f"""
+WITH {_PENDING},
+l AS (SELECT o.* FROM med_orders o JOIN taken t USING (dataset_id, submission_id)
+      WHERE o.medication_name_value IS NOT NULL)
+SELECT lower(medication_name_value) AS original_description, lower(form_in_text) AS form_in_text,
+       count(*) AS n_lines, count(DISTINCT (dataset_id, submission_id)) AS n_requests
+FROM l GROUP BY 1, 2
+"""
+
+_RM_KEY = ["original_description", "form_in_text", "match_id"]
+_RM_OTHER = ["match_term", "score", "comments", "episode_name"]
+
+
+def _table_diff() -> str:
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in _RM_KEY)
+    parts = []
+    for c in _RM_OTHER:
+        parts.append(f"""SELECT '{c}' AS column_name,
+          count(*) FILTER (WHERE a._in IS NOT NULL AND b._in IS NOT NULL AND a.{c} IS DISTINCT FROM b.{c}) AS n_differ,
+          count(*) FILTER (WHERE b._in IS NULL) AS n_only_a, count(*) FILTER (WHERE a._in IS NULL) AS n_only_b,
+          count(a._in) AS rows_a, count(b._in) AS rows_b, true AS schema_equal FROM j""")
+    return f"""
+WITH a AS (SELECT *, 1 AS _in FROM reviewed_matches WHERE starts_with(episode_name, 'review_2024')),
+b AS (SELECT *, 1 AS _in FROM reviewed_matches WHERE starts_with(episode_name, 'review_2025')),
+j AS (SELECT a.*, b.* FROM a FULL OUTER JOIN b ON {on})
+""".replace("SELECT a.*, b.* FROM a FULL OUTER JOIN b", "SELECT * FROM a FULL OUTER JOIN b") + \
+        " UNION ALL ".join(p.replace("FROM j", "FROM a FULL OUTER JOIN b ON " + on) for p in parts)
+
+
+TABLE_DIFF_SQL = _table_diff()
+
+JOINED_GROUND_TRUTH_SQL = f"""
+WITH m AS (SELECT DISTINCT lower(original_description) AS od, lower(form_in_text) AS f, match_id
+           FROM reviewed_matches),
+g AS (SELECT DISTINCT lower(original_description) AS od, ws_id, ws_id_level FROM ground_truth),
+ids AS ({ALL_CONCEPT_IDS_SQL}),
+n AS (SELECT id, min(name) AS name, min(level) AS level FROM ids GROUP BY id)
+SELECT m.od AS original_description, m.f AS form_in_text, m.match_id, nm.name AS match_name,
+       nm.level AS match_level, g.ws_id, coalesce(g.ws_id_level, nt.level) AS true_level
+FROM m JOIN g ON m.od = g.od LEFT JOIN n nm ON nm.id = m.match_id LEFT JOIN n nt ON nt.id = g.ws_id
+"""
+
+ACCURACY_SUMMARY_SQL = f"""
+WITH jg AS ({JOINED_GROUND_TRUTH_SQL}),
+lin AS (SELECT DISTINCT * FROM (
+  SELECT a.APID AS id, a.VPID AS parent, v.VTMID AS grandparent, v.VTMID AS root
+  FROM amp a LEFT JOIN vmp v ON a.VPID = v.VPID
+  UNION ALL SELECT VPID, VTMID, NULL, VTMID FROM vmp
+  UNION ALL SELECT VTMID, NULL, NULL, VTMID FROM vtm)),
+k AS (
+  SELECT jg.*, CASE
+    WHEN jg.match_id = jg.ws_id THEN 'same'
+    WHEN coalesce(jg.match_id = lt.parent OR jg.match_id = lt.grandparent, false) THEN 'ancestor'
+    WHEN coalesce(jg.ws_id = lm.parent OR jg.ws_id = lm.grandparent, false) THEN 'descendant'
+    WHEN coalesce(lm.root = lt.root, false) THEN 'same_root'
+    ELSE 'different' END AS pipeline_mismatch
+  FROM jg LEFT JOIN lin lm ON lm.id = jg.match_id LEFT JOIN lin lt ON lt.id = jg.ws_id)
+SELECT match_level AS pipeline_match_id_level, NULL::VARCHAR AS pipeline_match_level,
+       true_level AS source_match_id_level, pipeline_mismatch, count(*) AS total_match_count
+FROM k GROUP BY ALL
+"""
+
+
+def _stop_lexicon() -> str:
+    from medweave.functions import rules as R
+    extras = ", ".join("'" + w.replace("'", "''") + "'" for w in R.EXTRA_STOP_WORDS + R.FLAVOURS)
+    return f"""
+WITH base AS (SELECT trim(lower("DESC")) AS w FROM form UNION ALL SELECT trim(lower("DESC")) FROM unit_of_measure
+              UNION ALL SELECT unnest([{extras}])),
+pieces AS (SELECT unnest(string_split_regex(w, '[-/]')) AS w FROM base WHERE regexp_matches(w, '[-/]')),
+words AS (SELECT w FROM base UNION ALL SELECT w FROM pieces WHERE w <> '')
+SELECT DISTINCT unnest([w, w || 's', w || 'es']) AS word FROM words
+"""
+
+
+STOP_LEXICON_SQL = _stop_lexicon()
+
+
+def _veto_qualifiers() -> str:
+    a = _synonyms("lower(original_description)")
+    b = _synonyms("lower(match_term)")
+    checks = []
+    for q in ["sugar free", "gastro resistant", "cfc-free", "orodispersible", "preservative free", "chewable",
+              "electrolyte"]:
+        checks.append(f"(contains(a, '{q}') <> contains(b, '{q}'))")
+    checks.append("(regexp_matches(a, '\\bdispersible\\b') <> regexp_matches(b, '\\bdispersible\\b'))")
+    return f"""
+WITH p AS (SELECT DISTINCT original_description, match_term FROM reviewed_matches
+           WHERE original_description IS NOT NULL AND match_term IS NOT NULL),
+n AS (SELECT original_description, match_term, {a} AS a, {b} AS b FROM p)
+SELECT original_description, match_term, ({' OR '.join(checks)}) AS vetoed FROM n
+"""
+
+
+VETO_QUALIFIERS_SQL = _veto_qualifiers()
+
+
 ORACLE_SQL: dict[str, str] = {
     "drop_null_text": DROP_NULL_TEXT_SQL,
     "read_submissions": READ_SUBMISSIONS_SQL,
@@ -299,4 +450,13 @@ ORACLE_SQL: dict[str, str] = {
     "unseen_batch": UNSEEN_BATCH_SQL,
     "vocabulary_integrity": VOCABULARY_INTEGRITY_SQL,
     "exact_tiered_match": EXACT_TIERED_MATCH_SQL,
+    "submission_profile": SUBMISSION_PROFILE_SQL,
+    "quarantine_order_lines": QUARANTINED_LINES_SQL,
+    "pending_submissions": PENDING_SUBMISSIONS_SQL,
+    "stage_pending_batch": STAGED_BATCH_SQL,
+    "table_diff": TABLE_DIFF_SQL,
+    "join_ground_truth": JOINED_GROUND_TRUTH_SQL,
+    "accuracy_summary": ACCURACY_SUMMARY_SQL,
+    "stop_lexicon": STOP_LEXICON_SQL,
+    "veto_qualifiers": VETO_QUALIFIERS_SQL,
 }
