@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from medweave.functions import similarity as S
 from medweave.functions import text as X
 from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, row_count, with_order
-from medweave.session import ship_package
+from medweave.session import cut_lineage, ship_package
 
 SALT_BUCKETS = 16
 
@@ -89,7 +89,7 @@ def scored_pairs(descriptions: DataFrame, text_col: str, choices: DataFrame, flo
     With ``floor``, pairs that cannot reach it are dropped, most of them
     after a cheap character-count bound rather than a full comparison.
     """
-    pairs = length_band_pairs(descriptions, text_col, choices, "name", route_keys)
+    pairs = length_band_pairs(cut_lineage(descriptions), text_col, cut_lineage(choices), "name", route_keys)
     if route_keys:
         pairs = pairs.drop(*route_keys).dropDuplicates([text_col, "name"])
     if floor is None:
@@ -99,6 +99,55 @@ def scored_pairs(descriptions: DataFrame, text_col: str, choices: DataFrame, flo
     return scored.where(F.col("score").isNotNull())
 
 
+_RANKED_FIELDS = [("name", T.StringType()), ("level_rank", T.IntegerType()), ("id_num", T.DecimalType(38, 0)),
+                  ("concept_id", T.StringType()), ("id_level", T.StringType()), ("score", T.IntegerType())]
+
+
+def ranked_names(descriptions: DataFrame, text_col: str, choices: DataFrame, k: int,
+                 route_keys: list[str] | None = None) -> DataFrame:
+    """The k best names per description by lite score (ties: level, then id), positive scores only.
+
+    Each description's in-band names are visited in decreasing order of a
+    cheap character-count bound and scored exactly; the visit stops once the
+    bound falls below the k-th best score, so the result is exact while most
+    names are never compared in full. A description's candidates are bounded
+    by the vocabulary, never by the order data.
+    """
+    # Both inputs are small next to the pairs they generate; materialising them keeps the
+    # pair generation and the Python search in one simple stage.
+    descriptions = cut_lineage(descriptions)
+    choices = cut_lineage(choices)
+    pairs = length_band_pairs(descriptions, text_col, choices, "name", route_keys)
+    if route_keys:
+        pairs = pairs.drop(*route_keys).dropDuplicates([text_col, "name"])
+    cols = [text_col, "name", "level_rank", "id_num", "concept_id", "id_level"]
+    schema = T.StructType([T.StructField(text_col, T.StringType())]
+                          + [T.StructField(n, t) for n, t in _RANKED_FIELDS])
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        text = pdf[text_col].iat[0]
+        names = pdf["name"].tolist()
+        bounds = [S.lite_upper_bound(text, n) for n in names]
+        keys = list(zip(pdf["level_rank"].tolist(), pdf["id_num"].tolist()))
+        kept: list[tuple[int, int, object, int]] = []
+        matcher = S._Matcher()
+        for i in sorted(range(len(names)), key=lambda j: -bounds[j]):
+            if bounds[i] == 0 or (len(kept) >= k and bounds[i] < -kept[-1][0]):
+                break
+            floor = -kept[-1][0] if len(kept) >= k else None
+            score = S.lite_pruned(text, names[i], matcher, floor)
+            if score > 0 and (floor is None or score >= floor):
+                kept.append((-score, keys[i][0], keys[i][1], i))
+                kept.sort()
+                del kept[k:]
+        rows = [i for *_, i in kept]
+        out = pdf.iloc[rows][cols].copy()
+        out["score"] = [-s for s, *_ in kept]
+        return out
+
+    return pairs.select(*cols).groupBy(text_col).applyInPandas(search, schema)
+
+
 def best_per_description(scored: DataFrame, text_col: str) -> DataFrame:
     """Highest score, then lower level, then lowest id, per description (map-side combined)."""
     best = F.min(F.struct((-F.col("score")).alias("neg"), "level_rank", "id_num", "concept_id", "id_level", "name"))
@@ -116,7 +165,9 @@ def best_match(descriptions: DataFrame, text_col: str, concepts: DataFrame,
     choice at all). With a floor, rows below it get null match columns.
     """
     choices = name_choices(concepts)
-    best = best_per_description(scored_pairs(descriptions, text_col, choices, floor), text_col)
+    scored = (scored_pairs(descriptions, text_col, choices, floor) if floor is not None
+              else ranked_names(descriptions, text_col, choices, 1))
+    best = best_per_description(scored, text_col)
     out = descriptions.select(text_col).distinct().join(best, text_col, "left")
     if floor is not None:
         return out
@@ -144,11 +195,13 @@ def top_k_matches(descriptions: DataFrame, text_col: str, concepts: DataFrame, k
         raise ValueError("k must be a positive number of matches")
     ordered = with_order(concepts)
     per_name = ordered.select("name", "concept_id", "id_num")
-    choices = per_name.select("name").distinct()
-    scored = scored_pairs(descriptions, text_col, choices.withColumn("level_rank", F.lit(0))
-                          .withColumn("id_num", F.lit(0)).withColumn("concept_id", F.lit(""))
-                          .withColumn("id_level", F.lit("")),
-                          floor=cutoff if cutoff > 0 else None)
+    # Per name, the lowest id it holds: the k best concepts come from the k best names.
+    choices = (per_name.groupBy("name").agg(F.min("id_num").alias("id_num"))
+               .select("name", F.lit(0).alias("level_rank"), "id_num", F.lit("").alias("concept_id"),
+                       F.lit("").alias("id_level")))
+    scored = ranked_names(descriptions, text_col, choices, k)
+    if cutoff > 0:
+        scored = scored.where(F.col("score") >= cutoff)
     positive = (scored.select(text_col, "name", "score")
                 .join(F.broadcast(per_name), "name"))
     ranked_cols = [text_col, "concept_id", "id_num", "name", "score"]
@@ -190,7 +243,7 @@ def routed_match(descriptions: DataFrame, text_col: str, concepts: DataFrame, ro
     choices = name_choices(concepts)
     choice_routes = choices.select("*", F.explode(F.filter(route_array, lambda r: F.instr(F.col("name"), r) > 0))
                                    .alias("_route"))
-    scored = scored_pairs(desc_routes, text_col, choice_routes, None, ["_route"])
+    scored = ranked_names(desc_routes, text_col, choice_routes, 1, ["_route"])
     best = best_per_description(scored, text_col)
     zero_routes = lowest_per_route(choice_routes)
     zero = (desc_routes.join(F.broadcast(zero_routes), "_route")
@@ -309,7 +362,8 @@ def best_token_sort(queries: DataFrame, query_col: str, phrases: DataFrame, phra
     schema = T.StructType([T.StructField(query_col, T.StringType()), T.StructField("phrase", T.StringType()),
                            T.StructField("score", T.IntegerType())])
     n = _scoring_partitions(spark)
-    return queries.select(query_col).distinct().repartition(n, F.col(query_col)).mapInPandas(search, schema)
+    distinct = cut_lineage(queries.select(query_col).distinct())
+    return distinct.repartition(n, F.col(query_col)).mapInPandas(search, schema)
 
 
 def score_given_pairs(pairs: DataFrame, left: str, right: str, measure: str, out: str = "score") -> DataFrame:
