@@ -347,9 +347,11 @@ def best_token_sort(queries: DataFrame, query_col: str, phrases: DataFrame, phra
                     ps, raw = plist_local[i]
                     if qs == ps:
                         score = 100 if qs else 0
+                    elif best is not None and S.half_even(200 * S._bag_overlap(qs, ps), la + len(ps)) < best[0]:
+                        score = -1
                     else:
                         score = S.ratio(qs, ps, matcher)
-                    if best is None or score > best[0] or (score == best[0] and raw < best[1]):
+                    if score >= 0 and (best is None or score > best[0] or (score == best[0] and raw < best[1])):
                         best = (score, raw)
                     nxt = i + 1 if i >= start else i - 1
                     if 0 <= nxt < len(plist_local):
