@@ -16,7 +16,7 @@ from medweave.functions import text as X
 from medweave.operators import exact as E
 from medweave.operators import intake as I
 from medweave.operators import vocabulary as V
-from medweave.session import output_dir
+from medweave.session import fresh_dir, output_dir
 from medweave.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ def submission_profile(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_order_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split lines into accepted and quarantined; both parts are written as tables."""
     result = I.quarantine_order_lines(_t(spark, folder, "med_orders"), _t(spark, folder, "requests"))
-    target = out or f"{output_dir(spark)}/quarantine"
+    target = out or fresh_dir(spark, "quarantine")
     result.write.mode("overwrite").partitionBy("reason").parquet(f"{target}/order_lines")
     written = spark.read.parquet(f"{target}/order_lines")
     return written.select(*I.QUARANTINE_COLUMNS, "copies", "reason")
@@ -114,7 +114,7 @@ def blocklist_split(spark: SparkSession, folder: str, out: str | None = None) ->
     flagged = composed.select("original_description", "form_in_text", "description",
                               X.blocked(F.col("description")).alias("blocked"))
     result = flagged.withColumn("reason", F.when(F.col("blocked"), F.lit("user_curated_list")))
-    target = out or f"{output_dir(spark)}/blocklist"
+    target = out or fresh_dir(spark, "blocklist")
     (result.where("blocked").select("original_description", "form_in_text", "reason")
      .write.mode("overwrite").parquet(f"{target}/unmappable"))
     return result
@@ -183,7 +183,7 @@ def strip_to_ingredient(spark: SparkSession, folder: str, out: str | None = None
                             X.strip_to_ingredient(F.col("original_description"), V.stop_array(words))
                             .alias("ingredient"))
     result = stripped.withColumn("has_ingredient", F.col("ingredient") != "")
-    target = out or f"{output_dir(spark)}/strip_to_ingredient"
+    target = out or fresh_dir(spark, "strip_to_ingredient")
     (result.where(~F.col("has_ingredient"))
      .select("original_description", F.lit("fuzzy_moiety_no_moieties").alias("reason"))
      .write.mode("overwrite").parquet(f"{target}/unmappable"))
@@ -548,7 +548,7 @@ def new_keys_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def stage_pending_batch(spark: SparkSession, folder: str, budget: int = 10000, out: str | None = None) -> DataFrame:
     """Keys of the pending requests within budget; logs them as running and writes the batch."""
     from medweave.plans import runs as RN
-    store = RN.Store(out or f"{output_dir(spark)}/staging")
+    store = RN.Store(out or fresh_dir(spark, "staging"))
     requests = _t(spark, folder, "requests")
     taken = I.pending_submissions(requests, RN.all_responses(spark, folder, store), budget).cache()
     lines = _t(spark, folder, "med_orders")
