@@ -425,6 +425,12 @@ SELECT original_description, match_term, ({' OR '.join(checks)}) AS vetoed FROM
 VETO_QUALIFIERS_SQL = _veto_qualifiers()
 
 
+ORDER_STREAM_INTAKE_SQL = """
+SELECT lower(medication_name_value) AS original_description, lower(form_in_text) AS form_in_text,
+       count(*) AS n_lines, min(submission_id) AS first_submission_id, count(DISTINCT dataset_id) AS n_datasets
+FROM med_orders WHERE medication_name_value IS NOT NULL GROUP BY 1, 2
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "drop_null_text": DROP_NULL_TEXT_SQL,
     "read_submissions": READ_SUBMISSIONS_SQL,
@@ -459,4 +465,5 @@ ORACLE_SQL: dict[str, str] = {
     "accuracy_summary": ACCURACY_SUMMARY_SQL,
     "stop_lexicon": STOP_LEXICON_SQL,
     "veto_qualifiers": VETO_QUALIFIERS_SQL,
+    "order_stream_intake": ORDER_STREAM_INTAKE_SQL,
 }

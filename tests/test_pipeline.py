@@ -12,7 +12,7 @@ from medweave.plans.oracle import ORACLE_SQL
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_its_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
-    fn = getattr(jobs, name)
+    fn = getattr(jobs, name, None) or getattr(run_jobs, name)
     extra, missing = diff(fn(spark, folder), duck(folder), ORACLE_SQL[name])
     assert not extra and not missing, (list(extra)[:3], list(missing)[:3])
 
