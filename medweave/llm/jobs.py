@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.llm import byte_bpe, chat, contamination, main_text, quality, secret_scan, simhash
+from medweave.llm import byte_bpe, chat, contamination, main_text, quality, secret_scan, simhash, substrings
+from medweave.llm import lines as repeated_lines
 from medweave.llm import personal_data as personal_data_spans
 from medweave.llm.files import broadcast_file
 from medweave.llm.spans import count_kind, digest_form
@@ -117,3 +118,21 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         _hex(F.col("learned")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus."""
+    return repeated_lines.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat earlier text, and a digest of the rest."""
+    docs = substrings.without_repeated_substrings(_table(spark, folder, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return docs.select(
+        "doc_id",
+        F.octet_length("bytes").cast("long").alias("n_bytes"),
+        gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _hex("kept").alias("kept_sha256"),
+    )
