@@ -56,10 +56,10 @@ def split_words(text: str) -> list[str]:
 #: Words of more bytes than this merge through a heap, as a matrix row would take quadratic time.
 LONG_WORD = 2048
 #: Cells of one merge matrix, and words remembered by one task.
-MATRIX_CELLS = 1 << 21
-REMEMBERED_WORDS = 400_000
+MATRIX_CELLS = 1 << 18
+REMEMBERED_WORDS = 200_000
 #: Texts whose new words share the matrices.
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 128
 _NONE = np.int64(1 << 40)
 
 
@@ -103,18 +103,21 @@ class ByteBpe:
 
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line.strip())}
+        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pad = max(self.tokens) + 1
         self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.known: dict[str, bytes] = {}
+
+    @functools.cached_property
+    def pairs(self) -> PairTable:
         halves = [
-            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
-            for token, rank in ranks.items()
+            (self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
+            for token, rank in self.ranks.items()
             for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
+            if token[:i] in self.ranks and token[i:] in self.ranks
         ]
-        table = np.array(halves, np.int64).reshape(-1, 2)
-        self.pairs = PairTable(table[:, 0], table[:, 1])
-        self.known: dict[str, bytes] = {}
+        return PairTable(*np.array(halves, np.int64).reshape(-1, 2).T)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
