@@ -25,6 +25,7 @@ GRAM = 4
 DISTANCE = 2
 BLOCKS = 4
 SIMILARITY = 0.8
+FEW_EDITS = 12
 #: Shorter normalised lines (in bytes) only match exactly: an edit there makes another sentence.
 LEAST_FUZZY = 24
 #: Texts whose lines are hashed together; few enough for the processor's cache.
@@ -95,21 +96,44 @@ def line_signatures(text: Column) -> Column:
     return sign(text)
 
 
-def candidate_pairs(prints: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct line hashes whose fingerprints differ in at most two bits."""
+def shared_blocks(prints: DataFrame) -> DataFrame:
+    """(key, hash, fingerprint, center) for line hashes that share two blocks with another one.
+
+    ``center`` is the smallest member of all that share the key.
+    """
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("fingerprint", width * i).bitwiseAND(F.lit((1 << width) - 1)) for i in range(BLOCKS)]
     keys = [
-        (F.shiftleft(block[i], width) + block[j] + F.lit(n << (2 * width)))
+        F.shiftleft(block[i], width) + block[j] + F.lit(n << (2 * width))
         for n, (i, j) in enumerate(combinations(range(BLOCKS), BLOCKS - DISTANCE))
     ]
     table = prints.select("hash", "fingerprint", F.explode(F.array(*keys)).alias("key"))
-    left, right = table.alias("l"), table.alias("r")
-    near = (F.col("l.hash") < F.col("r.hash")) & (
-        F.bit_count(F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))) <= DISTANCE
-    )
-    pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & near)
-    return pairs.select(F.col("l.hash").alias("a"), F.col("r.hash").alias("b")).distinct()
+    shared = table.groupBy("key").agg(F.min(F.struct("hash", "fingerprint")).alias("center"), F.count("*").alias("n"))
+    return table.join(shared.where("n > 1").drop("n"), "key")
+
+
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
+
+
+def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all lines with near fingerprints and similar text.
+
+    Lines are first linked to the center of their blocks, which already joins
+    most large groups. Only pairs that this leaves in different components
+    are compared with each other, so that a group of copies costs a few links
+    a line and not one for every pair.
+    """
+    members = saved(shared_blocks(prints), "line-blocks")
+    stars = members.where((F.col("hash") != F.col("center.hash")) & _near("fingerprint", "center.fingerprint"))
+    stars = saved(verified_pairs(stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).distinct(), firsts, docs), "links")
+    groups = connected_components(stars, "a", "b").toDF("hash", "component")
+    known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", F.coalesce("component", "hash").alias("component"))
+    left, right = known.alias("l"), known.alias("r")
+    apart = (F.col("l.hash") < F.col("r.hash")) & (F.col("l.component") != F.col("r.component"))
+    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & apart & _near("l.fingerprint", "r.fingerprint"))
+    rest = saved(rest.select(F.col("l.hash").alias("a"), F.col("r.hash").alias("b")).distinct(), "line-pairs")
+    return stars.union(verified_pairs(rest, firsts, docs))
 
 
 def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -123,7 +147,12 @@ def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> Data
         w.hash.alias("hash"), F.lower(F.get("lines", w.line)).alias("line")))).alias("w")).select("w.*").dropDuplicates(["hash"])
     both = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
     most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - SIMILARITY)).cast("int")
-    return both.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), most) >= 0).select("a", "b")
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
+
+    # The time grows with the allowed edits, and most pairs need few.
+    return both.where(F.when(within(F.least(most, F.lit(FEW_EDITS))), True).otherwise(within(most))).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,8 +173,7 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
         lines.where("hash is not null").groupBy("hash").agg(F.min(place).alias("first"), F.first("fingerprint").alias("fingerprint")),
         "first-lines",
     )
-    pairs = saved(candidate_pairs(firsts.where("fingerprint is not null").select("hash", "fingerprint")), "line-pairs")
-    links = verified_pairs(pairs, firsts.select("hash", "first"), keyed)
+    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint"), firsts.select("hash", "first"), keyed)
     moved = connected_components(links, "a", "b").toDF("hash", "component")
     # Groups of more than one line are few; all other lines stand for themselves.
     grouped = firsts.join(moved.select("hash").union(moved.select("component")).distinct(), "hash").join(moved, "hash", "left")

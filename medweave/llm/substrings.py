@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ _BASE = 0x5851F42D4C957F2D
 #: An odd number for every byte, so that small byte values don't give small hashes.
 _CODE = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _U = np.uint64
-SEGMENT = "struct<anchor:long,segment:long,start:long,width:int,before:int>"
-WINDOWS = "present boolean, id {id}, key long, start long, width int"
+SEGMENT = "id {id}, key long, anchor long, segment long, start long, width long, before long"
+#: Texts whose segments leave a task together.
+TEXTS_AT_ONCE = 500
+WINDOWS = "present boolean, id {id}, key long, start long, width long"
 #: Segments that one task sorts together, about a megabyte of text.
 SEGMENTS_AT_ONCE = 10_000
 
@@ -69,10 +72,10 @@ def _mix(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> _U(31))
 
 
-def segments(text: bytes) -> list[np.ndarray]:
+def segments(text: bytes | pa.Buffer) -> list[np.ndarray]:
     """Anchor hash, segment hash, first window, number of windows, and bytes before the anchor, per segment."""
-    found = []
-    for at in range(0, max(1, len(text) - LENGTH + 1), PIECE - LENGTH + 1):
+    found, size = [], memoryview(text).nbytes
+    for at in range(0, max(1, size - LENGTH + 1), PIECE - LENGTH + 1):
         piece = np.frombuffer(text, np.uint8)[at : at + PIECE]
         if len(piece) < LENGTH:
             break
@@ -188,22 +191,23 @@ def repeated_windows(part: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _segments_of(text: Column) -> Column:
-    @F.pandas_udf(f"array<{SEGMENT}>")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = ("anchor", "segment", "start", "width", "before")
-        for batch in batches:
-            yield pd.Series([
-                [dict(zip(names, row)) for row in zip(*(part.tolist() for part in segments(text)))] for text in batch
-            ], dtype=object)
-
-    return find(text)
+def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per segment of each text, with the text's id and key."""
+    names = ("anchor", "segment", "start", "width", "before")
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            found = [segments(text.as_buffer()) for text in part.column("bytes")]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(owner), part.column("key").take(owner), *columns], ["id", "key", *names])
 
 
 def _cut(text: Column, wanted: Column) -> Column:
     """The bytes of wanted segments."""
     return F.transform(wanted, lambda w: w.withField(
-        "bytes", F.substring(text, (w.start + 1).cast("int"), w.width + LENGTH - 1)))
+        "bytes", F.substring(text, (w.start + 1).cast("int"), (w.width + LENGTH - 1).cast("int"))))
 
 
 def _removal(text: Column, windows: Column) -> Column:
@@ -239,8 +243,9 @@ def without_repeated_substrings(docs: DataFrame, id: str = "doc_id", text: str =
     """
     whole = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     docs = docs.select(F.col(id).alias("id"), F.xxhash64(whole).alias("key"), whole.alias("bytes"))
-    rows = docs.where(F.octet_length("bytes") >= LENGTH).select("id", "key", F.explode(_segments_of(F.col("bytes"))).alias("s"))
-    rows = rows.select("id", "key", "s.*")
+    kind = docs.schema["id"].dataType
+    long_enough = docs.where(F.octet_length("bytes") >= LENGTH).select("id", "key", "bytes")
+    rows = long_enough.mapInArrow(segment_rows, SEGMENT.format(id=kind.simpleString()))
     anchors = rows.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("mixed"))
     repeated = saved(rows.join(anchors.where("n > 1").select("anchor", "mixed"), "anchor"), "segments")
     place = F.struct("id", "key", "start")
@@ -259,7 +264,6 @@ def without_repeated_substrings(docs: DataFrame, id: str = "doc_id", text: str =
     cut = docs.join(wanted, same_document(wanted)).select(docs.id, docs.key, _cut(F.col("bytes"), F.col("wanted")).alias("wanted"))
     contested = cut.dropDuplicates(["id", "key"]).select("id", "key", F.explode("wanted").alias("w")).select("id", "key", "w.*")
     # pandas has no null numbers, so a flag stands for a missing id.
-    kind = docs.schema["id"].dataType
     contested = contested.select(
         F.pmod("anchor", F.lit(firsts.where("mixed").count() // SEGMENTS_AT_ONCE + 1)).alias("part"),
         F.col("id").isNotNull().alias("present"), F.coalesce("id", F.lit(0).cast(kind)).alias("id"),
