@@ -142,10 +142,3 @@ def strip_to_ingredient(text: Column, stop_words: Column) -> Column:
     tokens = F.split(unbracketed, " ")
     kept = F.array_except(tokens, stop_words)
     return remove_strengths(F.array_join(kept, " "))
-
-
-def clean_for_scoring(text: Column) -> Column:
-    """Native twin of the scorer's cleaning: drop U+0080..U+00FF, non-word to space, lower, trim."""
-    dropped = F.regexp_replace(text, r"[\x{80}-\x{FF}]", "")
-    spaced = F.regexp_replace(dropped, r"(?U)[^\w]", " ")
-    return F.trim(F.lower(spaced))

@@ -169,12 +169,11 @@ def table_diff(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     cond = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys]
     j = la.join(lb, cond, "full_outer")
     paired = F.col("_in_a").isNotNull() & F.col("_in_b").isNotNull()
-    aggs = [F.count_if(F.col("_in_a").isNotNull()).alias("rows_a"),
-            F.count_if(F.col("_in_b").isNotNull()).alias("rows_b"),
-            F.count_if(F.col("_in_b").isNull()).alias("n_only_a"),
+    aggs = [F.count_if(F.col("_in_b").isNull()).alias("n_only_a"),
             F.count_if(F.col("_in_a").isNull()).alias("n_only_b")]
     aggs += [F.count_if(paired & ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(f"d_{c}") for c in others]
-    row = j.agg(*aggs)
+    # Repeated keys pair several times in the join, so each table is counted by itself.
+    row = j.agg(*aggs).withColumns({"rows_a": F.lit(a.count()), "rows_b": F.lit(b.count())})
     spark = a.sparkSession
     if not others:
         return spark.createDataFrame([], "column_name string, n_differ long, n_only_a long, n_only_b long, "

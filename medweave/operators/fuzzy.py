@@ -27,10 +27,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from medweave.functions import similarity as S
 from medweave.functions import text as X
-from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, row_count, with_order
+from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, within_rows, with_order
 from medweave.session import cut_lineage, ship_package
 
 SALT_BUCKETS = 16
@@ -57,7 +58,7 @@ def length_band_pairs(left: DataFrame, left_text: str, right: DataFrame, right_t
     la = F.length(F.col(left_text))
     n = _scoring_partitions(left.sparkSession)
     probes = left.where(la > 0).withColumn("_len", la).repartition(n, F.col(left_text))
-    if row_count(exploded) <= BROADCAST_ROW_LIMIT:
+    if within_rows(exploded, BROADCAST_ROW_LIMIT):
         return probes.join(F.broadcast(exploded), keys).drop("_len")
     salted_probes = probes.withColumn("_salt", F.pmod(F.xxhash64(F.col(left_text)), F.lit(SALT_BUCKETS)))
     salted = exploded.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
@@ -183,18 +184,30 @@ def best_match(descriptions: DataFrame, text_col: str, concepts: DataFrame,
         F.when(hit, F.col("score")).otherwise(F.lit(0)).cast("int").alias("score"))
 
 
-def top_k_matches(descriptions: DataFrame, text_col: str, concepts: DataFrame, k: int = 5,
+def _ranked(scored: DataFrame, text_col: str) -> DataFrame:
+    """Scored concepts with their rank per description: best score first, then lowest id."""
+    w = Window.partitionBy(text_col).orderBy(F.col("score").desc(), F.col("id_num").asc(), F.col("concept_id"))
+    return scored.select(text_col, F.row_number().over(w).alias("rank"), F.col("concept_id").alias("match_id"),
+                         F.col("name").alias("match_term"), F.col("score").cast("int").alias("score"))
+
+
+def top_k_matches(descriptions: DataFrame, text_col: str, concepts: DataFrame, k: int | None = 5,
                   cutoff: int = 0) -> DataFrame:
     """The k best concepts per description by lite score, ties by lowest id; ranks have no gaps.
 
     Scored pairs cover every positive score. When fewer than k are positive
     and the cutoff admits 0, the rest of the ranking is the lowest-id
     concepts with score 0; the k lowest ids overall always suffice for that.
+    Without k, all matches at or above the cutoff are returned, and those of
+    score 0 are left out: they say nothing and would be most of all pairs.
     """
-    if k is None or k < 1:
+    if k is not None and k < 1:
         raise ValueError("k must be a positive number of matches")
     ordered = with_order(concepts)
     per_name = ordered.select("name", "concept_id", "id_num")
+    if k is None:
+        scored = scored_pairs(descriptions.select(text_col).distinct(), text_col, ordered.select("name").distinct(), max(cutoff, 1))
+        return _ranked(scored.select(text_col, "name", "score").join(per_name, "name"), text_col)
     # Per name, the lowest id it holds: the k best concepts come from the k best names.
     choices = (per_name.groupBy("name").agg(F.min("id_num").alias("id_num"))
                .select("name", F.lit(0).alias("level_rank"), "id_num", F.lit("").alias("concept_id"),
@@ -217,11 +230,7 @@ def top_k_matches(descriptions: DataFrame, text_col: str, concepts: DataFrame, k
                 .select(text_col, "_z.concept_id", "_z.id_num", "_z.name", F.lit(0).alias("score")))
         candidates = candidates.unionByName(zero).groupBy(text_col, "concept_id", "id_num", "name").agg(
             F.max("score").alias("score"))
-    from pyspark.sql.window import Window
-    w = Window.partitionBy(text_col).orderBy(F.col("score").desc(), F.col("id_num").asc(), F.col("concept_id"))
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(text_col, F.col("rank").cast("int").alias("rank"), F.col("concept_id").alias("match_id"),
-                         F.col("name").alias("match_term"), F.col("score").cast("int").alias("score"))
+    return _ranked(candidates, text_col).where(F.col("rank") <= k)
 
 
 def routed_match(descriptions: DataFrame, text_col: str, concepts: DataFrame, routes: list[str],

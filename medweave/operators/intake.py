@@ -125,8 +125,8 @@ def stage_batch(lines: DataFrame, taken: DataFrame) -> DataFrame:
                  F.count_distinct("dataset_id", "submission_id").alias("n_requests")))
 
 
-def unseen_batch(keys: DataFrame, decided: DataFrame, n: int = 10000) -> DataFrame:
-    """The first ``n`` undecided keys in key order, and whether that exhausts them.
+def unseen_batch(keys: DataFrame, decided: DataFrame, n: int | None = 10000) -> DataFrame:
+    """The first ``n`` undecided keys in key order (all without ``n``), and whether that exhausts them.
 
     ``orderBy().limit()`` plans as a top-n per partition plus a merge, so no
     task sees more than ``n`` rows per partition.
@@ -136,6 +136,8 @@ def unseen_batch(keys: DataFrame, decided: DataFrame, n: int = 10000) -> DataFra
         (F.col("k.original_description").eqNullSafe(F.col("d.original_description"))
          & F.col("k.form_in_text").eqNullSafe(F.col("d.form_in_text"))),
         "left_anti")
+    if n is None:
+        return eligible.withColumn("exhausted", F.lit(True))
     total = eligible.count()
     batch = eligible.orderBy(F.col("original_description").asc_nulls_first(),
                              F.col("form_in_text").asc_nulls_first()).limit(n)

@@ -27,20 +27,14 @@ def num(name: str) -> Column:
     return F.expr(f"try_cast(`{name}` AS DECIMAL(38,0))")
 
 
-_ROW_COUNTS: dict[int, int] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    """Row count of a plan, remembered per plan so repeated size checks cost one job."""
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return _ROW_COUNTS[key]
+def within_rows(df: DataFrame, limit: int) -> bool:
+    """Whether a table has at most ``limit`` rows just now; counting stops beyond that."""
+    return df.limit(limit + 1).count() <= limit
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is within ``limit``; otherwise join by shuffle."""
-    return F.broadcast(df) if row_count(df) <= limit else df
+    return F.broadcast(df) if within_rows(df, limit) else df
 
 
 def current_concepts(vtm: DataFrame, vmp: DataFrame, amp: DataFrame) -> DataFrame:

@@ -197,12 +197,14 @@ def linked_stage(candidates: DataFrame, vocab: Vocabulary) -> DataFrame:
     top = Z.top_scoring(candidates.select(TEXT, "match_id", "match_level", "match_term"), TEXT, TEXT, "match_term")
     tied = top.select(TEXT, "match_id", F.col("match_level").alias("id_level"), "match_term", "confidence_score")
     rolled = N.tie_rollup(tied, TEXT, vocab.concepts)
-    info = tied.groupBy(TEXT).agg(F.max("confidence_score").alias("score"), F.min("match_term").alias("_term"))
-    parents = vocab.concepts.select(F.col("concept_id").alias("_cid"), F.col("id_level").alias("_clvl"),
-                                    F.col("vtm_id").alias("_vtm"))
-    j = (rolled.join(info, TEXT)
+    score = tied.groupBy(TEXT).agg(F.max("confidence_score").alias("score"))
+    own = tied.groupBy(TEXT, "match_id", "id_level").agg(F.min("match_term").alias("_own_term"))
+    parents = vocab.concepts.groupBy(F.col("concept_id").alias("_cid"), F.col("id_level").alias("_clvl")).agg(
+        F.min("vtm_id").alias("_vtm"), F.min("name").alias("_name"))
+    j = (rolled.join(score, TEXT).join(own, [TEXT, "match_id", "id_level"], "left")
          .join(parents, (F.col("match_id") == F.col("_cid")) & (F.col("id_level") == F.col("_clvl")), "left"))
-    agree = X.numbers_agree(F.col(TEXT), F.col("_term"))
+    # The numbers must agree with the concept that won, not with another one tied with it.
+    agree = F.coalesce(X.numbers_agree(F.col(TEXT), F.coalesce("_own_term", "_name")), F.lit(False))
     use_own = agree | F.col("_vtm").isNull()
     match_id = F.when(use_own, F.col("match_id")).otherwise(F.col("_vtm"))
     id_level = F.when(use_own, F.col("id_level")).otherwise(F.lit("VTMID"))
@@ -299,8 +301,9 @@ def publish(outcomes: DataFrame, vocab: Vocabulary, reviews: DataFrame | None, r
     if reviews is not None:
         matched, overturned = EV.overturn_reviewed(matched, reviews)
         rejected = rejected.unionByName(overturned.select(*KEY, "reason"))
-    names = vocab.concepts.select(F.col("concept_id").alias("_cid"), F.col("id_level").alias("_lvl"),
-                                  F.col("display_name").alias("match_term"))
+    # An id with several names must not repeat its matches.
+    names = vocab.concepts.groupBy(F.col("concept_id").alias("_cid"), F.col("id_level").alias("_lvl")).agg(
+        F.min("display_name").alias("match_term"))
     named = matched.join(names, (F.col("match_id") == F.col("_cid")) & (F.col("id_level") == F.col("_lvl")), "left")
     stamp = F.lit(when).cast("timestamp")
     lookup = named.select(*KEY, "match_id", "match_term", "id_level", "match_level",

@@ -27,7 +27,7 @@ def _all_keys(spark: SparkSession, folder: str) -> DataFrame:
     return I.drop_null_text(lines, warn=False).select(*I.key_columns()).distinct()
 
 
-def _pending_keys(spark: SparkSession, folder: str, store: RN.Store, budget: int, batch_size: int) -> DataFrame:
+def _pending_keys(spark: SparkSession, folder: str, store: RN.Store, budget: int, batch_size: int | None) -> DataFrame:
     requests = read_table(spark, folder, "requests")
     taken = I.pending_submissions(requests, RN.all_responses(spark, folder, store), budget)
     lines = read_table(spark, folder, "med_orders").join(taken, ["dataset_id", "submission_id"], "left_semi")
@@ -35,7 +35,7 @@ def _pending_keys(spark: SparkSession, folder: str, store: RN.Store, budget: int
     return I.unseen_batch(keys, RN.decided_keys(spark, store), batch_size)
 
 
-def intake_preprocess(spark: SparkSession, folder: str, budget: int = 10000, batch_size: int = 10000,
+def intake_preprocess(spark: SparkSession, folder: str, budget: int = 10000, batch_size: int | None = None,
                       out: str | None = None) -> DataFrame:
     """Pending keys, normalised and composed with their form, with the block-list verdict."""
     from medweave.functions import text as X
@@ -82,7 +82,7 @@ def fuzzy_match_stage(spark: SparkSession, folder: str) -> DataFrame:
     return P.fuzzy_stage(undecided, candidates, vocab)
 
 
-def link_descriptions(spark: SparkSession, folder: str, budget: int = 10000, batch_size: int = 10000,
+def link_descriptions(spark: SparkSession, folder: str, budget: int = 10000, batch_size: int | None = None,
                       out: str | None = None) -> DataFrame:
     """One batch run over the pending requests; returns the run's outcomes (lookup and unmappable)."""
     store = _store(spark, "link", out)
@@ -96,7 +96,7 @@ def publish_run(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     """The published lookup rows of one batch run, with names, run id and version."""
     store = _store(spark, "publish", out)
     vocab = P.read_vocabulary(spark, folder)
-    RN.run_batch(spark, folder, store, vocab)
+    RN.run_batch(spark, folder, store, vocab, batch_size=None)
     return store.read_lookup(spark)
 
 
@@ -170,7 +170,7 @@ def run_ledger(spark: SparkSession, folder: str, budget: int = 10000, batch_size
 
 
 def outcome_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Links every key and reports, per key, how many outcomes it got (exactly one is right)."""
+    """Links every key and reports the keys without exactly one outcome; no row is right."""
     vocab = P.read_vocabulary(spark, folder)
     keys = _all_keys(spark, folder)
     lookup, unmappable = P.link(keys, vocab, read_table(spark, folder, "reviewed_matches"))
@@ -216,10 +216,8 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
                           (F.col("n_lines") / F.lit(max(lcount, 1))).alias("share_lines"))
 
 
-def annotate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order line with its key's decided concept or rejection reason."""
-    outcome = link_all(spark, folder)
-    lines = read_table(spark, folder, "med_orders")
+def annotated(lines: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Order lines with the outcome of their key; lines whose key has none keep null columns."""
     keyed = lines.select("dataset_id", "submission_id", "medication_name_value",
                          F.col("form_in_text").alias("_raw_form"), F.col("META.EVENT_ID").alias("event_id"),
                          F.lower("medication_name_value").alias("_t"), F.lower("form_in_text").alias("_f"))
@@ -230,6 +228,18 @@ def annotate_orders(spark: SparkSession, folder: str) -> DataFrame:
                     "event_id", "match_id", "id_level", "match_level", "match_term", "reason")
 
 
+def annotate_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every order line with its key's concept or rejection reason, read from the published tables.
+
+    ``out`` names a folder of published runs. Without it, the pending
+    requests are linked and published first.
+    """
+    store = _store(spark, "annotate", out)
+    if out is None:
+        RN.drain(spark, folder, store, P.read_vocabulary(spark, folder), batch_size=None)
+    return annotated(read_table(spark, folder, "med_orders"), RN.outcomes(spark, store))
+
+
 def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 

@@ -34,6 +34,40 @@ def test_guarded_append_refuses_known_keys_and_bad_schemas(spark, tmp_path):
         RN.guarded_append(twice, P.KEY, store.unmappable, P.UNMAPPABLE_SCHEMA, "4")
 
 
+def test_append_keeps_other_keys_of_a_run(spark, tmp_path):
+    store = RN.Store(str(tmp_path / "store"))
+    first = spark.createDataFrame([("a", None, "r", None, "1"), ("b", None, "r", None, "1")], P.UNMAPPABLE_SCHEMA)
+    other = spark.createDataFrame([("c", None, "r", None, "1")], P.UNMAPPABLE_SCHEMA)
+    assert RN.guarded_append(first, P.KEY, store.unmappable, P.UNMAPPABLE_SCHEMA, "1")
+    assert not RN.guarded_append(first, P.KEY, store.unmappable, P.UNMAPPABLE_SCHEMA, "1")
+    with pytest.raises(RN.AppendRefused):
+        RN.guarded_append(other, P.KEY, store.unmappable, P.UNMAPPABLE_SCHEMA, "1")
+    assert {r[0] for r in store.read_unmappable(spark).select("original_description").collect()} == {"a", "b"}
+
+
+def test_audit_reports_only_faulty_keys(spark):
+    keys = spark.createDataFrame([("a", None), ("b", "x"), ("c", None)], "original_description string, form_in_text string")
+    given = spark.createDataFrame([("a", None), ("b", "x"), ("b", "x"), ("d", None)], keys.schema)
+    found = {(r[0], r["n_outcomes"], r["problem"]) for r in RN.outcome_audit(keys, given).collect()}
+    assert found == {("b", 2, "several"), ("c", 0, "none"), ("d", 1, "not_in_run")}
+
+
+def test_two_streams_into_one_store_keep_all_keys(spark, data_dir, tmp_path):
+    from medweave.streaming.linking import link_stream
+
+    folder, store = f"{data_dir}/sf0.001", RN.Store(str(tmp_path / "store"))
+    vocab = P.read_vocabulary(spark, folder)
+    lines = spark.read.parquet(f"{folder}/med_orders.parquet").where("medication_name_value is not null")
+    texts = [r[0] for r in lines.select("medication_name_value").distinct().orderBy("medication_name_value").limit(6).collect()]
+    for name, part in (("one", texts[:4]), ("two", texts[2:])):
+        lines.where(F.col("medication_name_value").isin(part)).write.parquet(str(tmp_path / name))
+        for checkpoint in ("first", "again"):
+            link_stream(spark, str(tmp_path / name), store, vocab, None, str(tmp_path / f"{name}-{checkpoint}"))
+    keys = lines.where(F.col("medication_name_value").isin(texts)).select(
+        F.lower("medication_name_value").alias("original_description"), F.lower("form_in_text").alias("form_in_text")).distinct()
+    assert RN.outcome_audit(keys, RN.outcomes(spark, store)).count() == 0
+
+
 def test_drain_decides_every_pending_key_once(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     store = RN.Store(str(tmp_path / "drain"))
