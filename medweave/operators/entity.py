@@ -71,7 +71,7 @@ def with_strengths(df: DataFrame, text_col: str, dose_forms: list[str], out: str
         piece = F.coalesce(F.get(pieces, i), F.lit(""))
         staged = (staged.withColumn(f"_v{i}", F.regexp_extract_all(piece, F.lit(R.STRENGTH_PAIR_PATTERN), 1))
                   .withColumn(f"_u{i}", F.regexp_extract_all(piece, F.lit(R.STRENGTH_PAIR_PATTERN), 3)))
-    later = F.exists(F.slice(pieces, 4, 1 << 20),
+    later = F.exists(F.slice(pieces, F.lit(4), F.size(pieces)),
                      lambda p: F.size(F.regexp_extract_all(p, F.lit(R.STRENGTH_PAIR_PATTERN), 1)) > 0)
     staged = staged.withColumn("_n", F.size(pieces)).withColumn("_void", F.coalesce((F.size(pieces) > 3) & later,
                                                                                       F.lit(False)))
