@@ -25,7 +25,8 @@ GRAM = 4
 DISTANCE = 2
 BLOCKS = 4
 SIMILARITY = 0.8
-FEW_EDITS = 12
+#: Edits to try before all that the similarity allows.
+FEW_EDITS = (8, 32, 128)
 #: Shorter normalised lines (in bytes) only match exactly: an edit there makes another sentence.
 LEAST_FUZZY = 24
 #: Texts whose lines are hashed together; few enough for the processor's cache.
@@ -152,7 +153,10 @@ def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> Data
         return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
 
     # The time grows with the allowed edits, and most pairs need few.
-    return both.where(F.when(within(F.least(most, F.lit(FEW_EDITS))), True).otherwise(within(most))).select("a", "b")
+    tried = F.when(F.lit(False), True)
+    for few in FEW_EDITS:
+        tried = tried.when(within(F.least(most, F.lit(few))), True)
+    return both.where(tried.otherwise(within(most))).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
