@@ -26,15 +26,21 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("m").alias("b")))
 
 
-def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(links: DataFrame, a: str, b: str, steps: int | None = None) -> DataFrame:
     """(node, component) for every node of a link that isn't its component's smallest node.
 
     Links may repeat, point either way and join a node to itself. The number
     of steps grows with the logarithm of the links, and only their count and
-    a checksum come to the driver.
+    a checksum come to the driver. With ``steps``, it stops after so many:
+    nodes of one component are then connected, but a group may still be in
+    several components.
     """
     way = [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
     stars = saved(links.where(F.col(a) != F.col(b)).select(*way).distinct(), "links")
+    for _ in range(steps or 0):
+        stars = saved(_small_star(_large_star(stars).distinct()).distinct(), "links")
+    if steps is not None:
+        return stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()

@@ -14,6 +14,8 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +27,18 @@ GRAM = 4
 DISTANCE = 2
 BLOCKS = 4
 SIMILARITY = 0.8
-#: Edits to try before all that the similarity allows.
-FEW_EDITS = (8, 32, 128)
 #: Shorter normalised lines (in bytes) only match exactly: an edit there makes another sentence.
 LEAST_FUZZY = 24
-#: Texts whose lines are hashed together; few enough for the processor's cache.
-TEXTS_AT_ONCE = 32
+#: Bytes of text whose lines are hashed together; few enough for the processor's cache.
+BYTES_AT_ONCE = 1 << 17
 #: A-Z in lower case; ASCII digits, punctuation and white space, but for line ends, as spaces.
 _NORMAL = bytes(
     b if b >= 0x80 or b == 0x0A or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
 _LANES = np.uint64(0x0101010101010101)
-LINE = "struct<hash:long,fingerprint:long>"
+LINE = "id {id}, key long, line int, hash long, fingerprint long"
+#: Rounds that join most groups of lines before their other pairs are looked at.
+FIRST_STEPS = 2
 
 
 def normalised_lines(text: str) -> list[bytes]:
@@ -77,24 +79,25 @@ def simhashes(lines: list[bytes]) -> np.ndarray:
     return np.packbits(bits.reshape(len(lines), 64), axis=1, bitorder="little").view("<i8").ravel()
 
 
-def line_signatures(text: Column) -> Column:
-    """Per line of a text: a hash of the normalised line (null if blank) and its fingerprint (null if short)."""
-
-    @F.pandas_udf(f"array<{LINE}>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            out: list[list[dict]] = []
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [normalised_lines(text) for text in batch.iloc[at : at + TEXTS_AT_ONCE]]
-                prints = iter(simhashes([line for lines in texts for line in lines if len(line) >= LEAST_FUZZY]).tolist())
-                out += ([
-                    {"hash": xxhash.xxh3_64_intdigest(line) - (1 << 63) if line else None,
-                     "fingerprint": next(prints) if len(line) >= LEAST_FUZZY else None}
-                    for line in lines
-                ] for lines in texts)
-            yield pd.Series(out, dtype=object)
-
-    return sign(text)
+def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per line of each text: a hash of the normalised line (null if blank) and its fingerprint (null if short)."""
+    for batch in batches:
+        size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
+        starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BYTES_AT_ONCE, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            part = batch.slice(start, end - start)
+            texts = [normalised_lines(text.as_py()) for text in part.column("text")]
+            owner = np.repeat(np.arange(len(texts)), [len(lines) for lines in texts])
+            lines = [line for text in texts for line in text]
+            length = np.array([len(line) for line in lines])
+            prints = np.zeros(len(lines), np.int64)
+            prints[length >= LEAST_FUZZY] = simhashes([line for line in lines if len(line) >= LEAST_FUZZY])
+            hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64) ^ np.uint64(1 << 63)
+            yield pa.RecordBatch.from_arrays([
+                part.column("id").take(pa.array(owner)), part.column("key").take(pa.array(owner)),
+                pa.array(np.concatenate([np.arange(len(text)) for text in texts]), pa.int32()),
+                pa.array(hashes.view(np.int64), mask=length == 0), pa.array(prints, mask=length < LEAST_FUZZY),
+            ], ["id", "key", "line", "hash", "fingerprint"])
 
 
 def shared_blocks(prints: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataF
     members = saved(shared_blocks(prints), "line-blocks")
     stars = members.where((F.col("hash") != F.col("center.hash")) & _near("fingerprint", "center.fingerprint"))
     stars = saved(verified_pairs(stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).distinct(), firsts, docs), "links")
-    groups = connected_components(stars, "a", "b").toDF("hash", "component")
+    groups = connected_components(stars, "a", "b", FIRST_STEPS).toDF("hash", "component")
     known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", F.coalesce("component", "hash").alias("component"))
     left, right = known.alias("l"), known.alias("r")
     apart = (F.col("l.hash") < F.col("r.hash")) & (F.col("l.component") != F.col("r.component"))
@@ -137,6 +140,59 @@ def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataF
     return stars.union(verified_pairs(rest, firsts, docs))
 
 
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether the edit distance is at most ``most``.
+
+    The bits of a number hold how one column of the distance table rises and
+    falls, so a character of ``b`` takes a few operations on whole numbers.
+    """
+    if abs(len(a) - len(b)) > most:
+        return False
+    a, b = _without_common_start(a, b)
+    a, b = (text[::-1] for text in _without_common_start(a[::-1], b[::-1]))
+    if not a or not b:
+        return True
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    places: dict[str, int] = {}
+    for i, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << i
+    rises, falls, distance = full, 0, len(a)
+    for left, char in zip(range(len(b) - 1, -1, -1), b):
+        equal = places.get(char, 0)
+        level = equal | falls
+        across = ((equal & rises) + rises ^ rises) | equal
+        up, down = falls | full & ~(across | rises), rises & across
+        distance += bool(up & last) - bool(down & last)
+        if distance - left > most:  # each further character lowers it by one at best
+            return False
+        up, down = up << 1 | 1, down << 1
+        rises, falls = (down | ~(level | up)) & full, up & level & full
+    return distance <= most
+
+
+def _without_common_start(a: str, b: str) -> tuple[str, str]:
+    """Both texts from their first difference on, found by binary search."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return a[low:], b[low:]
+
+
+def similar_lines(a: Column, b: Column) -> Column:
+    """Whether lines have an edit similarity of 0.8 or more."""
+
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        most = (int(round(max(len(x), len(y)) * (1 - SIMILARITY), 6)) for x, y in zip(a, b))
+        return pd.Series([within_edits(x, y, m) for x, y, m in zip(a, b, most)], dtype=bool)
+
+    return similar(a, b)
+
+
 def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose lines, lower-cased, have an edit similarity of 0.8 or more."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().join(firsts, "hash")
@@ -147,16 +203,7 @@ def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> Data
     lines = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(
         w.hash.alias("hash"), F.lower(F.get("lines", w.line)).alias("line")))).alias("w")).select("w.*").dropDuplicates(["hash"])
     both = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - SIMILARITY)).cast("int")
-
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
-
-    # The time grows with the allowed edits, and most pairs need few.
-    tried = F.when(F.lit(False), True)
-    for few in FEW_EDITS:
-        tried = tried.when(within(F.least(most, F.lit(few))), True)
-    return both.where(tried.otherwise(within(most))).select("a", "b")
+    return both.where(similar_lines(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,8 +217,8 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     """
     rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     keyed = docs.select(F.struct(*rest).alias("doc"), F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
-    signed = keyed.where("text is not null").select("id", "key", F.posexplode(line_signatures(F.col("text"))).alias("line", "s"))
-    lines = saved(signed.select("id", "key", "line", "s.*"), "lines")
+    texts = keyed.where("text is not null").select("id", "key", "text")
+    lines = saved(texts.mapInArrow(line_rows, LINE.format(id=texts.schema["id"].dataType.simpleString())), "lines")
     place = F.struct("id", "key", "line")
     firsts = saved(
         lines.where("hash is not null").groupBy("hash").agg(F.min(place).alias("first"), F.first("fingerprint").alias("fingerprint")),

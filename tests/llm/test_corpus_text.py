@@ -99,3 +99,19 @@ def test_main_text_leaves_page_furniture_out():
     )
     assert main_text.extract_main_text("") == "" and main_text.extract_main_text("plain  text") == "plain text"
     assert main_text.extract_main_text("<div>" * 3000 + "deep") == "deep"
+
+
+def test_edit_distances_equal_the_full_table():
+    def distance(a: str, b: str) -> int:
+        above = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row = [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            above = row
+        return above[-1]
+
+    rng = random.Random(1)
+    for _ in range(500):
+        a, b = ("".join(rng.choices("abcé", k=rng.randint(0, 14))) for _ in range(2))
+        assert [lines.within_edits(a, b, most) for most in range(15)] == [distance(a, b) <= most for most in range(15)]
