@@ -116,7 +116,8 @@ def _parent_problems(children: DataFrame, child_id: str, fk: str, parents: DataF
                      table: str, prefix: str) -> DataFrame:
     state = parents.groupBy(F.col(parent_id).alias("_pid")).agg(
         F.max(F.col("INVALID").isNull().cast("int")).alias("_any_valid"))
-    kids = valid(children).where(F.col(fk).isNotNull())
+    # A supplier product always has a product; a product may have no substance.
+    kids = valid(children) if prefix == "amp" else valid(children).where(F.col(fk).isNotNull())
     joined = kids.join(state, F.col(fk) == F.col("_pid"), "left")
     problem = (F.when(F.col("_pid").isNull(), f"{prefix}_parent_missing")
                .when(F.col("_any_valid") == 0, f"{prefix}_parent_invalid"))

@@ -21,7 +21,9 @@ def link_catalogue(vtm: DataFrame, vmp: DataFrame, amp: DataFrame, lines: DataFr
     concepts = V.current_concepts(vtm, vmp, amp)
     index = E.signature_index(concepts, V.historic_concepts(vtm, vmp, amp))
     keys = I.distinct_descriptions(lines)
-    prepared = P.normalise_keys(keys.select(*P.KEY)).join(keys, P.KEY)
+    counts = keys.select(F.col("original_description").alias("_text"), F.col("form_in_text").alias("_form"), "n_lines")
+    same_key = F.col("original_description").eqNullSafe(F.col("_text")) & F.col("form_in_text").eqNullSafe(F.col("_form"))
+    prepared = P.normalise_keys(keys.select(*P.KEY)).join(counts, same_key).drop("_text", "_form")
     matched = E.exact_variant_match(prepared, index)
     return (matched.groupBy("id_level", "match_level")
             .agg(F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_keys")))

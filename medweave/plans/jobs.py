@@ -543,6 +543,13 @@ def new_keys_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return A.new_keys_by_month(_t(spark, folder, "med_orders"))
 
 
+def substance_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly order volume of each hospital by substance, from matches that experts confirmed."""
+    from medweave.operators import usage as U
+    substances = U.confirmed_substances(_t(spark, folder, "reviewed_matches"), *_vocab(spark, folder))
+    return U.substance_usage(_t(spark, folder, "med_orders"), substances)
+
+
 # ---- intake batches ---------------------------------------------------------------------
 
 def stage_pending_batch(spark: SparkSession, folder: str, budget: int = 10000, out: str | None = None) -> DataFrame:

@@ -111,10 +111,10 @@ def drain_requests(spark: SparkSession, folder: str, budget: int = 10000, batch_
 
 def resume_after_stop(spark: SparkSession, folder: str, budget: int = 10000, batch_size: int = 10000,
                       out: str | None = None) -> DataFrame:
-    """A run stopped before logging success, then drained; returns the final outcome table."""
+    """A run stopped between its two appends, then drained; returns the final outcome table."""
     store = _store(spark, "resume", out)
     vocab = P.read_vocabulary(spark, folder)
-    RN.run_batch(spark, folder, store, vocab, budget, batch_size, stop_before_success=True)
+    RN.run_batch(spark, folder, store, vocab, budget, batch_size, stop_between_appends=True)
     RN.drain(spark, folder, store, vocab, budget, batch_size)
     return RN.outcomes(spark, store)
 
