@@ -1,10 +1,12 @@
 """Remove repeated lines from a corpus, also where copies differ by small edits.
 
-Lines are normalised and get a 64-bit SimHash of their character 4-grams. Two
-fingerprints at most two bits apart agree in at least two of four blocks, so
-candidates come from equi-joins on pairs of blocks. Pairs that also pass an
-edit-similarity check are linked, and of each connected group of lines the
-first occurrence stays.
+Lines that are equal apart from case and white space count as one. All others
+need an edit-similarity check: lines with the same words but other digits or
+punctuation are compared with one line of their kind. Lines also get a 64-bit
+SimHash of their words' character 4-grams. Two fingerprints at most two bits
+apart agree in at least two of four blocks, so further candidates come from
+equi-joins on pairs of blocks. Pairs that pass the check are linked, and of
+each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ GRAM = 4
 DISTANCE = 2
 BLOCKS = 4
 SIMILARITY = 0.8
-#: Shorter normalised lines (in bytes) only match exactly: an edit there makes another sentence.
+#: Lines whose words take fewer bytes only match lines with the same words: an edit there makes another sentence.
 LEAST_FUZZY = 24
 #: Bytes of text whose lines are hashed together; few enough for the processor's cache.
 BYTES_AT_ONCE = 1 << 17
@@ -36,16 +38,19 @@ _NORMAL = bytes(
     b if b >= 0x80 or b == 0x0A or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
 _LANES = np.uint64(0x0101010101010101)
-LINE = "id {id}, key long, line int, hash long, fingerprint long"
+LINE = "id {id}, key long, line int, hash long, words long, fingerprint long"
 #: Rounds that join most groups of lines before their other pairs are looked at.
 FIRST_STEPS = 2
 
 
-def normalised_lines(text: str) -> list[bytes]:
-    """Each line's words in lower case, without digits and punctuation; lines of digits alone keep them."""
-    raw = text.encode("utf-8", "replace")
-    plain = raw.translate(_NORMAL).split(b"\n")
-    return [b" ".join(p.split() or r.split()) for p, r in zip(plain, raw.split(b"\n"))]
+def plain_lines(text: str) -> list[bytes]:
+    """Each line in lower case, with single spaces."""
+    return [" ".join(line.split()).encode("utf-8", "replace") for line in text.lower().split("\n")]
+
+
+def words_of(line: bytes) -> bytes:
+    """A line without digits and punctuation; a line of these alone keeps them."""
+    return b" ".join(line.translate(_NORMAL).split()) or line
 
 
 def simhashes(lines: list[bytes]) -> np.ndarray:
@@ -79,25 +84,30 @@ def simhashes(lines: list[bytes]) -> np.ndarray:
     return np.packbits(bits.reshape(len(lines), 64), axis=1, bitorder="little").view("<i8").ravel()
 
 
+def _hashes(lines: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64).view(np.int64)
+
+
 def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line of each text: a hash of the normalised line (null if blank) and its fingerprint (null if short)."""
+    """One row per line of each text: hashes of the line and of its words (null if blank), and a fingerprint (null if short)."""
     for batch in batches:
         size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BYTES_AT_ONCE, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             part = batch.slice(start, end - start)
-            texts = [normalised_lines(text.as_py()) for text in part.column("text")]
+            texts = [plain_lines(text.as_py()) for text in part.column("text")]
             owner = np.repeat(np.arange(len(texts)), [len(lines) for lines in texts])
             lines = [line for text in texts for line in text]
-            length = np.array([len(line) for line in lines])
+            words = [words_of(line) for line in lines]
+            length = np.array([len(line) for line in words])
             prints = np.zeros(len(lines), np.int64)
-            prints[length >= LEAST_FUZZY] = simhashes([line for line in lines if len(line) >= LEAST_FUZZY])
-            hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64) ^ np.uint64(1 << 63)
+            prints[length >= LEAST_FUZZY] = simhashes([line for line in words if len(line) >= LEAST_FUZZY])
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(owner)), part.column("key").take(pa.array(owner)),
                 pa.array(np.concatenate([np.arange(len(text)) for text in texts]), pa.int32()),
-                pa.array(hashes.view(np.int64), mask=length == 0), pa.array(prints, mask=length < LEAST_FUZZY),
-            ], ["id", "key", "line", "hash", "fingerprint"])
+                pa.array(_hashes(lines), mask=length == 0), pa.array(_hashes(words), mask=length == 0),
+                pa.array(prints, mask=length < LEAST_FUZZY),
+            ], ["id", "key", "line", "hash", "words", "fingerprint"])
 
 
 def shared_blocks(prints: DataFrame) -> DataFrame:
@@ -120,8 +130,15 @@ def _near(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
 
 
+def same_words(firsts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each line and the first line with the same words."""
+    kinds = firsts.groupBy("words").agg(F.min(F.struct("first", "hash")).alias("least"), F.count("*").alias("n")).where("n > 1")
+    pairs = firsts.select("words", "hash").join(kinds, "words").select(F.col("least.hash").alias("a"), F.col("hash").alias("b"))
+    return pairs.where("a != b")
+
+
 def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all lines with near fingerprints and similar text.
+    """Links (a, b) that connect similar lines with the same words or near fingerprints.
 
     Lines are first linked to the center of their blocks, which already joins
     most large groups. Only pairs that this leaves in different components
@@ -130,7 +147,8 @@ def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataF
     """
     members = saved(shared_blocks(prints), "line-blocks")
     stars = members.where((F.col("hash") != F.col("center.hash")) & _near("fingerprint", "center.fingerprint"))
-    stars = saved(verified_pairs(stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).distinct(), firsts, docs), "links")
+    stars = stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).union(same_words(firsts)).distinct()
+    stars = saved(verified_pairs(stars, firsts, docs), "links")
     groups = connected_components(stars, "a", "b", FIRST_STEPS).toDF("hash", "component")
     known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", F.coalesce("component", "hash").alias("component"))
     left, right = known.alias("l"), known.alias("r")
@@ -183,10 +201,11 @@ def _without_common_start(a: str, b: str) -> tuple[str, str]:
 
 
 def similar_lines(a: Column, b: Column) -> Column:
-    """Whether lines have an edit similarity of 0.8 or more."""
+    """Whether lines have an edit similarity of 0.8 or more, with white space as single spaces."""
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        a, b = ([" ".join(line.split()) for line in lines] for lines in (a, b))
         most = (int(round(max(len(x), len(y)) * (1 - SIMILARITY), 6)) for x, y in zip(a, b))
         return pd.Series([within_edits(x, y, m) for x, y, m in zip(a, b, most)], dtype=bool)
 
@@ -221,10 +240,11 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     lines = saved(texts.mapInArrow(line_rows, LINE.format(id=texts.schema["id"].dataType.simpleString())), "lines")
     place = F.struct("id", "key", "line")
     firsts = saved(
-        lines.where("hash is not null").groupBy("hash").agg(F.min(place).alias("first"), F.first("fingerprint").alias("fingerprint")),
+        lines.where("hash is not null").groupBy("hash").agg(
+            F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("words", "fingerprint"))),
         "first-lines",
     )
-    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint"), firsts.select("hash", "first"), keyed)
+    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint"), firsts.select("hash", "words", "first"), keyed)
     moved = connected_components(links, "a", "b").toDF("hash", "component")
     # Groups of more than one line are few; all other lines stand for themselves.
     grouped = firsts.join(moved.select("hash").union(moved.select("component")).distinct(), "hash").join(moved, "hash", "left")

@@ -44,6 +44,13 @@ def test_nearly_equal_lines_are_one_group(spark):
     assert {r["doc_id"]: r["n_removed"] for r in lines.without_repeated_lines(rows).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_lines_with_other_numbers_are_compared(spark):
+    # Made-up table rows and code lines.
+    texts = ["Revenue 2019: 1,204,331", "Revenue 7", "x = 1", "x = 250000", "REVENUE  2019: 1,204,331", "Revenue 2019: 1,204,331."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in lines.without_repeated_lines(rows).collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
 def test_repeated_substrings_go_from_later_texts(docs):
     found = {(r["doc_id"], len(r["bytes"])): r for r in substrings.without_repeated_substrings(docs).collect()}
     second = found[(2, len(PROSE) + 52)]
