@@ -111,5 +111,12 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     for stage in (stages.keep_good_documents, stages.remove_repeated_lines, stages.keep_one_of_each_group, stages.drop_contaminated):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     kept = stages.keep_one_of_each_group(spark, docs, str(tmp_path))
-    assert kept.groupBy("doc_id").count().where("count > 1").count() == 0
+    assert kept.groupBy("doc_id", "text").count().where("count > 1").count() == 0
     assert stages.encode_documents(spark, kept, str(tmp_path)).where("not reversible").count() == 0
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    texts = [(None, PROSE), (None, "Ships left the harbour at dawn."), (4, "Gardens need water in summer."), (4, "The train was late again."),
+             (9, PROSE.upper()), (9, PROSE.upper())]
+    kept = stages.keep_one_of_each_group(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted([texts[1][1], texts[2][1], texts[3][1], PROSE.upper()])
