@@ -2,17 +2,17 @@
 
 Lines that are equal apart from case and white space count as one. All others
 need an edit-similarity check: lines with the same words but other digits or
-punctuation are compared with one line of their kind. Lines also get a 64-bit
-SimHash of their words' character 4-grams. Two fingerprints at most two bits
-apart agree in at least two of four blocks, so further candidates come from
-equi-joins on pairs of blocks. Pairs that pass the check are linked, and of
-each connected group of lines the first occurrence stays.
+punctuation are compared with one line of their kind. Further candidates share
+one of 16 keys, each made of the least of three hashes over the line's 8-byte
+strings. Lines that share much text are likely to agree in a key, wherever the
+edits are. Candidates with very different lengths or SimHashes are left out.
+Pairs that pass the check are linked, and of each connected group of lines the
+first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,12 @@ from medweave.llm.components import connected_components
 from medweave.llm.files import saved
 
 GRAM = 4
-DISTANCE = 2
-BLOCKS = 4
+#: Most bits in which the SimHashes of lines with an edit similarity of 0.8 differ, but for one in a hundred or so.
+DISTANCE = 20
+#: Bytes of the strings that keys are made from, keys of a line, and hashes of a key.
+STRING = 8
+KEYS = 16
+HASHES = 3
 SIMILARITY = 0.8
 #: Lines whose words take fewer bytes only match lines with the same words: an edit there makes another sentence.
 LEAST_FUZZY = 24
@@ -37,8 +41,9 @@ BYTES_AT_ONCE = 1 << 17
 _NORMAL = bytes(
     b if b >= 0x80 or b == 0x0A or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 31, KEYS * HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _LANES = np.uint64(0x0101010101010101)
-LINE = "id {id}, key long, line int, hash long, words long, fingerprint long"
+LINE = "id {id}, key long, line int, hash long, words long, fingerprint long, length int, keys array<int>"
 #: Rounds that join most groups of lines before their other pairs are looked at.
 FIRST_STEPS = 2
 
@@ -53,22 +58,39 @@ def words_of(line: bytes) -> bytes:
     return b" ".join(line.translate(_NORMAL).split()) or line
 
 
-def simhashes(lines: list[bytes]) -> np.ndarray:
-    """SimHash of every line's 4-grams; ties take the bit of the whole line's hash."""
-    if not lines:
-        return np.zeros(0, np.int64)
-    length = np.array([max(1, len(line) - GRAM + 1) for line in lines])
-    text = np.frombuffer(b"".join(line.ljust(GRAM, b"\0") for line in lines), np.uint8)
-    gram = np.zeros(len(text) - GRAM + 1, np.uint64)
-    for i in range(GRAM):
+def _strings(lines: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mixed hashes of all strings of ``size`` bytes (8 at most), and how many each line has."""
+    length = np.array([max(1, len(line) - size + 1) for line in lines])
+    text = np.frombuffer(b"".join(line.ljust(size, b"\0") for line in lines), np.uint8)
+    gram = np.zeros(len(text) - size + 1, np.uint64)
+    for i in range(size):
         gram = (gram << np.uint64(8)) | text[i : len(gram) + i]
-    first = np.cumsum(length + GRAM - 1) - (length + GRAM - 1)
+    first = np.cumsum(length + size - 1) - (length + size - 1)
     inside = np.ones(len(gram), bool)
-    for i in range(1, GRAM):  # grams that run over the end of their line
+    for i in range(1, size):  # strings that run over the end of their line
         inside[(first[1:] - i)] = False
     mixed = gram[inside] * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(32)
+    return mixed ^ (mixed >> np.uint64(32)), length
+
+
+def shared_text_keys(lines: list[bytes]) -> np.ndarray:
+    """The keys of every line: two lines agree in each with the cube of the share of strings they have in common."""
+    keys = np.zeros((len(lines), KEYS), np.uint32)
+    if lines:
+        mixed, length = _strings(lines, STRING)
+        mixed, start = mixed.astype(np.uint32), np.cumsum(length) - length
+        for i, factor in enumerate(_FACTORS):
+            key = (keys[:, i // HASHES] ^ np.minimum.reduceat(mixed * factor, start)) * np.uint32(0x9E3779B1)
+            keys[:, i // HASHES] = key ^ (key >> np.uint32(15))
+    return keys.view(np.int32)
+
+
+def simhashes(lines: list[bytes]) -> np.ndarray:
+    """SimHash of every line's 4-grams; ties take the bit of the whole line's hash."""
+    if not lines:
+        return np.zeros(0, np.int64)
+    mixed, length = _strings(lines, GRAM)
     # Eight counters share a word, so pieces of at most 255 grams are summed first, and then the pieces of a line.
     start = np.cumsum(length) - length
     pieces = -(-length // 255)
@@ -89,7 +111,7 @@ def _hashes(lines: list[bytes]) -> np.ndarray:
 
 
 def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line of each text: hashes of the line and of its words (null if blank), and a fingerprint (null if short)."""
+    """One row per line of each text: hashes of the line and of its words (null if blank), and, unless short, what finds similar lines."""
     for batch in batches:
         size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BYTES_AT_ONCE, prepend=-1))
@@ -100,34 +122,37 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = [line for text in texts for line in text]
             words = [words_of(line) for line in lines]
             length = np.array([len(line) for line in words])
+            fuzzy = length >= LEAST_FUZZY
+            long = [line for line, wanted in zip(lines, fuzzy) if wanted]
             prints = np.zeros(len(lines), np.int64)
-            prints[length >= LEAST_FUZZY] = simhashes([line for line in words if len(line) >= LEAST_FUZZY])
+            prints[fuzzy] = simhashes(long)
+            ends = np.concatenate([[0], np.cumsum(fuzzy) * KEYS])
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(owner)), part.column("key").take(pa.array(owner)),
                 pa.array(np.concatenate([np.arange(len(text)) for text in texts]), pa.int32()),
                 pa.array(_hashes(lines), mask=length == 0), pa.array(_hashes(words), mask=length == 0),
-                pa.array(prints, mask=length < LEAST_FUZZY),
-            ], ["id", "key", "line", "hash", "words", "fingerprint"])
+                pa.array(prints, mask=~fuzzy), pa.array([len(line.decode()) for line in lines], pa.int32()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shared_text_keys(long).ravel())),
+            ], ["id", "key", "line", "hash", "words", "fingerprint", "length", "keys"])
 
 
-def shared_blocks(prints: DataFrame) -> DataFrame:
-    """(key, hash, fingerprint, center) for line hashes that share two blocks with another one.
+def shared_keys(prints: DataFrame) -> DataFrame:
+    """(key, hash, fingerprint, length, center) for line hashes that share a key with another one.
 
     ``center`` is the smallest member of all that share the key.
     """
-    width = 64 // BLOCKS
-    block = [F.shiftrightunsigned("fingerprint", width * i).bitwiseAND(F.lit((1 << width) - 1)) for i in range(BLOCKS)]
-    keys = [
-        F.shiftleft(block[i], width) + block[j] + F.lit(n << (2 * width))
-        for n, (i, j) in enumerate(combinations(range(BLOCKS), BLOCKS - DISTANCE))
-    ]
-    table = prints.select("hash", "fingerprint", F.explode(F.array(*keys)).alias("key"))
-    shared = table.groupBy("key").agg(F.min(F.struct("hash", "fingerprint")).alias("center"), F.count("*").alias("n"))
-    return table.join(shared.where("n > 1").drop("n"), "key")
+    table = prints.select("hash", "fingerprint", "length", F.posexplode("keys").alias("n", "key"))
+    table = table.select("hash", "fingerprint", "length", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("key")).alias("key"))
+    shared = table.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least != most")
+    centers = prints.select(F.col("hash").alias("least"), F.struct("hash", "fingerprint", "length").alias("center"))
+    return table.join(shared.join(centers, "least").select("key", "center"), "key")
 
 
 def _near(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
+    """Whether two lines may be similar, by their lengths and fingerprints."""
+    sizes = [F.col(f"{side}length") for side in (a, b)]
+    bits = F.bit_count(F.col(f"{a}fingerprint").bitwiseXOR(F.col(f"{b}fingerprint")))
+    return (F.least(*sizes) >= F.greatest(*sizes) * SIMILARITY - 1e-6) & (bits <= DISTANCE)
 
 
 def same_words(firsts: DataFrame) -> DataFrame:
@@ -138,22 +163,22 @@ def same_words(firsts: DataFrame) -> DataFrame:
 
 
 def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect similar lines with the same words or near fingerprints.
+    """Links (a, b) that connect similar lines with the same words or a common key.
 
-    Lines are first linked to the center of their blocks, which already joins
+    Lines are first linked to the center of their keys, which already joins
     most large groups. Only pairs that this leaves in different components
     are compared with each other, so that a group of copies costs a few links
     a line and not one for every pair.
     """
-    members = saved(shared_blocks(prints), "line-blocks")
-    stars = members.where((F.col("hash") != F.col("center.hash")) & _near("fingerprint", "center.fingerprint"))
+    members = saved(shared_keys(prints), "line-keys")
+    stars = members.where((F.col("hash") != F.col("center.hash")) & _near("", "center."))
     stars = stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).union(same_words(firsts)).distinct()
     stars = saved(verified_pairs(stars, firsts, docs), "links")
     groups = connected_components(stars, "a", "b", FIRST_STEPS).toDF("hash", "component")
-    known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", F.coalesce("component", "hash").alias("component"))
+    known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", "length", F.coalesce("component", "hash").alias("component"))
     left, right = known.alias("l"), known.alias("r")
     apart = (F.col("l.hash") < F.col("r.hash")) & (F.col("l.component") != F.col("r.component"))
-    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & apart & _near("l.fingerprint", "r.fingerprint"))
+    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & apart & _near("l.", "r."))
     rest = saved(rest.select(F.col("l.hash").alias("a"), F.col("r.hash").alias("b")).distinct(), "line-pairs")
     return stars.union(verified_pairs(rest, firsts, docs))
 
@@ -241,10 +266,10 @@ def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "tex
     place = F.struct("id", "key", "line")
     firsts = saved(
         lines.where("hash is not null").groupBy("hash").agg(
-            F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("words", "fingerprint"))),
+            F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("words", "fingerprint", "length", "keys"))),
         "first-lines",
     )
-    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint"), firsts.select("hash", "words", "first"), keyed)
+    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint", "length", "keys"), firsts.select("hash", "words", "first"), keyed)
     moved = connected_components(links, "a", "b").toDF("hash", "component")
     # Groups of more than one line are few; all other lines stand for themselves.
     grouped = firsts.join(moved.select("hash").union(moved.select("component")).distinct(), "hash").join(moved, "hash", "left")

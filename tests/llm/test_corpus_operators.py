@@ -44,6 +44,14 @@ def test_nearly_equal_lines_are_one_group(spark):
     assert {r["doc_id"]: r["n_removed"] for r in lines.without_repeated_lines(rows).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_ordinary_lines_with_a_changed_word_are_found(spark):
+    other = PROSE.replace("Tuesday", "Wednesday")
+    short = "Please send all letters to the office in the old town hall."
+    rows = spark.createDataFrame([(1, f"{PROSE}\n{short}"), (2, f"{other}\n{short.replace('letters', 'parcels')}"), (3, PROSE[::-1])],
+                                 "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in lines.without_repeated_lines(rows).collect()} == {1: 0, 2: 2, 3: 0}
+
+
 def test_lines_with_other_numbers_are_compared(spark):
     # Made-up table rows and code lines.
     texts = ["Revenue 2019: 1,204,331", "Revenue 7", "x = 1", "x = 250000", "REVENUE  2019: 1,204,331", "Revenue 2019: 1,204,331."]
