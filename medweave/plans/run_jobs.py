@@ -231,12 +231,15 @@ def annotated(lines: DataFrame, outcome: DataFrame) -> DataFrame:
 def annotate_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every order line with its key's concept or rejection reason, read from the published tables.
 
-    ``out`` names a folder of published runs. Without it, the pending
-    requests are linked and published first.
+    ``out`` names a folder of published runs. Without it, the keys of all
+    order lines are linked and published first.
     """
     store = _store(spark, "annotate", out)
     if out is None:
-        RN.drain(spark, folder, store, P.read_vocabulary(spark, folder), batch_size=None)
+        lookup, unmappable = P.link(_all_keys(spark, folder), P.read_vocabulary(spark, folder),
+                                    read_table(spark, folder, "reviewed_matches"), run_id="1")
+        RN.guarded_append(lookup, P.KEY, store.lookup, P.LOOKUP_SCHEMA, "1")
+        RN.guarded_append(unmappable, P.KEY, store.unmappable, P.UNMAPPABLE_SCHEMA, "1")
     return annotated(read_table(spark, folder, "med_orders"), RN.outcomes(spark, store))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from medweave.plans import pipeline as P
 from medweave.plans import runs as RN
+from medweave.plans.run_jobs import annotate_orders
 
 
 def test_run_id_is_one_more_than_the_largest_number(spark, tmp_path):
@@ -78,3 +79,16 @@ def test_drain_decides_every_pending_key_once(spark, data_dir, tmp_path):
     assert outcome.groupBy(*P.KEY).count().where("count > 1").count() == 0
     again = RN.run_batch(spark, folder, store, vocab)
     assert again.taken == 0
+
+
+def test_every_order_line_with_text_gets_an_outcome(spark, data_dir, monkeypatch):
+    def reject(keys, vocab, reviews=None, run_id="1", **_):
+        known = {"reason": F.lit("r"), "run_id": F.lit(run_id)}
+        fields = [F.col(f.name) if f.name in P.KEY else known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in P.UNMAPPABLE_SCHEMA.fields]
+        return spark.createDataFrame([], P.LOOKUP_SCHEMA), keys.select(*fields)
+
+    monkeypatch.setattr(P, "link", reject)
+    lines = annotate_orders(spark, f"{data_dir}/sf0.001").where("medication_name_value is not null")
+    counts = lines.agg(F.count("*"), F.count_if(F.col("match_id").isNull() & F.col("reason").isNull())).first()
+    assert counts[0] > 0 and counts[1] == 0
