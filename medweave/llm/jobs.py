@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.llm import byte_bpe, chat, contamination, main_text, quality, secret_scan, simhash, substrings
+from medweave.llm import alignment, byte_bpe, chat, contamination, language, main_text, quality, secret_scan, simhash, substrings, vector_codes
 from medweave.llm import lines as repeated_lines
 from medweave.llm import personal_data as personal_data_spans
-from medweave.llm.files import broadcast_file
+from medweave.llm.files import broadcast_file, saved
 from medweave.llm.spans import count_kind, digest_form
 from medweave.session import ship_package
 
@@ -136,3 +136,45 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         _hex("kept").alias("kept_sha256"),
     )
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes, alone and over its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = saved(vector_codes.with_codes(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
+    docs = alignment.with_alignment(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizers())
+    found = F.col("alignment")
+    digests = docs.select(
+        "doc_id",
+        found.n_a.alias("n_a"),
+        found.n_b.alias("n_b"),
+        F.size(found.links).cast("long").alias("n_groups"),
+        F.when(found.groups == "", "").otherwise(_hex(found.groups)).alias("groups_sha256"),
+        found.links.alias("links"),
+    )
+    counted = alignment.with_link_counts(saved(digests, "token-links"))
+    n_links = F.size("links").cast("long").alias("n_links")
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document. A quarter of them, chosen by id, is never learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    quarter = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = language.train(docs.where(quarter != 2))
+    held_out = F.coalesce(quarter == 2, F.lit(False)).alias("held_out")
+    found = language.with_language(docs.select("doc_id", "text", held_out), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.trusted")
