@@ -12,17 +12,12 @@ How pairs are chosen:
   then id as an integer) is settled per name before scoring.
 * Pairs are scored by an Arrow-batched UDF; the best per description is a
   ``min`` over a struct, which Spark combines map-side.
-* Searches whose measure has no length gate (token sort) run in
-  ``mapInPandas`` over a broadcast, size-checked vocabulary, visiting names in
-  order of a length-only upper bound and stopping as soon as no remaining
-  name can win. This is exact, not a heuristic.
+* Best and thresholded matches drop most pairs before Python sees them (see
+  ``closest``).
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +26,7 @@ from pyspark.sql.window import Window
 
 from medweave.functions import similarity as S
 from medweave.functions import text as X
+from medweave.operators.closest import close_by_lite
 from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, within_rows, with_order
 from medweave.session import cut_lineage, ship_package
 
@@ -85,27 +81,21 @@ def lowest_choice(concepts: DataFrame) -> DataFrame:
 
 def scored_pairs(descriptions: DataFrame, text_col: str, choices: DataFrame, floor: int | None = None,
                  route_keys: list[str] | None = None) -> DataFrame:
-    """Lite scores of every description-name pair inside the length band.
+    """Descriptions with the choices whose lite score reaches ``floor``; without it, with their best choices.
 
-    With ``floor``, pairs that cannot reach it are dropped, most of them
-    after a cheap character-count bound rather than a full comparison.
+    Choices may hold a name more than once; it is scored once. With
+    ``route_keys``, only choices that agree with the description in these
+    columns count.
     """
-    pairs = length_band_pairs(cut_lineage(descriptions), text_col, cut_lineage(choices), "name", route_keys)
-    if route_keys:
-        pairs = pairs.drop(*route_keys).dropDuplicates([text_col, "name"])
-    if floor is None:
-        scored = pairs.withColumn("score", S.score_udf("lite")(F.col(text_col), F.col("name")))
-        return scored.where(F.col("score") > 0)
-    scored = pairs.withColumn("score", S.lite_at_least_udf(floor)(F.col(text_col), F.col("name")))
-    return scored.where(F.col("score").isNotNull())
+    scored = close_by_lite(descriptions, text_col, choices, "name", floor, route_keys)
+    return scored.join(choices.drop(*(route_keys or [])).distinct(), "name")
 
 
 _RANKED_FIELDS = [("name", T.StringType()), ("level_rank", T.IntegerType()), ("id_num", T.DecimalType(38, 0)),
                   ("concept_id", T.StringType()), ("id_level", T.StringType()), ("score", T.IntegerType())]
 
 
-def ranked_names(descriptions: DataFrame, text_col: str, choices: DataFrame, k: int,
-                 route_keys: list[str] | None = None) -> DataFrame:
+def ranked_names(descriptions: DataFrame, text_col: str, choices: DataFrame, k: int) -> DataFrame:
     """The k best names per description by lite score (ties: level, then id), positive scores only.
 
     Each description's in-band names are visited in decreasing order of a
@@ -118,9 +108,7 @@ def ranked_names(descriptions: DataFrame, text_col: str, choices: DataFrame, k:
     # pair generation and the Python search in one simple stage.
     descriptions = cut_lineage(descriptions)
     choices = cut_lineage(choices)
-    pairs = length_band_pairs(descriptions, text_col, choices, "name", route_keys)
-    if route_keys:
-        pairs = pairs.drop(*route_keys).dropDuplicates([text_col, "name"])
+    pairs = length_band_pairs(descriptions, text_col, choices, "name")
     cols = [text_col, "name", "level_rank", "id_num", "concept_id", "id_level"]
     schema = T.StructType([T.StructField(text_col, T.StringType())]
                           + [T.StructField(n, t) for n, t in _RANKED_FIELDS])
@@ -166,9 +154,7 @@ def best_match(descriptions: DataFrame, text_col: str, concepts: DataFrame,
     choice at all). With a floor, rows below it get null match columns.
     """
     choices = name_choices(concepts)
-    scored = (scored_pairs(descriptions, text_col, choices, floor) if floor is not None
-              else ranked_names(descriptions, text_col, choices, 1))
-    best = best_per_description(scored, text_col)
+    best = best_per_description(scored_pairs(descriptions, text_col, choices, floor), text_col)
     out = descriptions.select(text_col).distinct().join(best, text_col, "left")
     if floor is not None:
         return out
@@ -252,7 +238,7 @@ def routed_match(descriptions: DataFrame, text_col: str, concepts: DataFrame, ro
     choices = name_choices(concepts)
     choice_routes = choices.select("*", F.explode(F.filter(route_array, lambda r: F.instr(F.col("name"), r) > 0))
                                    .alias("_route"))
-    scored = ranked_names(desc_routes, text_col, choice_routes, 1, ["_route"])
+    scored = scored_pairs(desc_routes, text_col, choice_routes, route_keys=["_route"])
     best = best_per_description(scored, text_col)
     zero_routes = lowest_per_route(choice_routes)
     zero = (desc_routes.join(F.broadcast(zero_routes), "_route")
@@ -286,7 +272,7 @@ def full_vocabulary_match(descriptions: DataFrame, text_col: str, concepts: Data
     per-level winner overall whenever it matters.
     """
     choices = name_choices_per_level(concepts)
-    scored = scored_pairs(descriptions, text_col, choices, floor=threshold, route_keys=None)
+    scored = scored_pairs(descriptions, text_col, choices, floor=threshold)
     best = F.min(F.struct((-F.col("score")).alias("neg"), "id_num", "concept_id", "name"))
     per_level = (scored.groupBy(text_col, "id_level", "level_rank").agg(best.alias("_w"))
                  .select(text_col, "id_level", "level_rank", F.col("_w.concept_id").alias("match_id"),
@@ -307,76 +293,6 @@ def name_choices_per_level(concepts: DataFrame) -> DataFrame:
                     F.col("_w.concept_id").alias("concept_id")))
 
 
-# ---- exact best search without a length gate --------------------------------------
-
-def _ratio_bound(la: int, lb: int) -> int:
-    if la == 0 or lb == 0:
-        return 0
-    return S.half_even(200 * min(la, lb), la + lb)
-
-
-def best_token_sort(queries: DataFrame, query_col: str, phrases: DataFrame, phrase_col: str) -> DataFrame:
-    """Best phrase per query by token-sort ratio, ties by code-point order of the phrase.
-
-    The phrases come from the vocabulary (a fixed table); they are broadcast
-    after a size check. Each query visits phrases in decreasing order of the
-    length bound 200 min / (la + lb) and stops when the bound falls below the
-    best score found, so the answer is exact.
-    """
-    spark = queries.sparkSession
-    plist = phrases.select(phrase_col).distinct()
-    if plist.count() > BROADCAST_ROW_LIMIT:
-        raise ValueError("ingredient phrases exceed the broadcast bound")
-    values = [r[0] for r in plist.collect()]
-    prepared = sorted(((S.sorted_tokens(S.clean(p)), p) for p in values), key=lambda t: len(t[0]))
-    shared = spark.sparkContext.broadcast(prepared)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plist_local = shared.value
-        lengths = [len(p[0]) for p in plist_local]
-        import bisect
-        for batch in batches:
-            best_phrase, best_score = [], []
-            for q in batch[query_col]:
-                qs = S.sorted_tokens(S.clean(q))
-                la = len(qs)
-                start = bisect.bisect_left(lengths, la)
-                lo, hi = start - 1, start
-                best: tuple[int, str] | None = None
-                heap: list[tuple[int, int]] = []
-                if hi < len(plist_local):
-                    heapq.heappush(heap, (-_ratio_bound(la, lengths[hi]) if la else 0, hi))
-                if lo >= 0:
-                    heapq.heappush(heap, (-_ratio_bound(la, lengths[lo]) if la else 0, lo))
-                matcher = S._Matcher()
-                while heap:
-                    neg_bound, i = heapq.heappop(heap)
-                    if best is not None and -neg_bound < best[0]:
-                        break
-                    ps, raw = plist_local[i]
-                    if qs == ps:
-                        score = 100 if qs else 0
-                    elif best is not None and S.half_even(200 * S._bag_overlap(qs, ps), la + len(ps)) < best[0]:
-                        score = -1
-                    else:
-                        score = S.ratio(qs, ps, matcher)
-                    if score >= 0 and (best is None or score > best[0] or (score == best[0] and raw < best[1])):
-                        best = (score, raw)
-                    nxt = i + 1 if i >= start else i - 1
-                    if 0 <= nxt < len(plist_local):
-                        heapq.heappush(heap, (-_ratio_bound(la, lengths[nxt]) if la else 0, nxt))
-                best_phrase.append(None if best is None else best[1])
-                best_score.append(None if best is None else best[0])
-            yield pd.DataFrame({query_col: batch[query_col], "phrase": best_phrase,
-                                "score": pd.Series(best_score, dtype="Int32")})
-
-    schema = T.StructType([T.StructField(query_col, T.StringType()), T.StructField("phrase", T.StringType()),
-                           T.StructField("score", T.IntegerType())])
-    n = _scoring_partitions(spark)
-    distinct = cut_lineage(queries.select(query_col).distinct())
-    return distinct.repartition(n, F.col(query_col)).mapInPandas(search, schema)
-
-
 def score_given_pairs(pairs: DataFrame, left: str, right: str, measure: str, out: str = "score") -> DataFrame:
     """Score an explicit table of pairs; each distinct pair is scored once."""
     distinct = pairs.select(left, right).distinct()
@@ -394,5 +310,5 @@ def top_scoring(candidates: DataFrame, key: str, text_col: str, term_col: str, m
             .where(F.col("confidence_score") == F.col("_max")).drop("_max"))
 
 
-__all__ = ["best_match", "top_k_matches", "routed_match", "full_vocabulary_match", "best_token_sort",
+__all__ = ["best_match", "top_k_matches", "routed_match", "full_vocabulary_match",
            "score_given_pairs", "top_scoring", "length_band_pairs", "num"]

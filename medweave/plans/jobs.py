@@ -16,6 +16,8 @@ from medweave.functions import text as X
 from medweave.operators import exact as E
 from medweave.operators import intake as I
 from medweave.operators import vocabulary as V
+from medweave.operators.closest import closest_by_token_sort
+from medweave.session import cut_lineage
 from medweave.session import fresh_dir, output_dir
 from medweave.sources.tables import read_table
 
@@ -293,15 +295,15 @@ def full_vocabulary_match(spark: SparkSession, folder: str) -> DataFrame:
 def ingredient_match(spark: SparkSession, folder: str) -> DataFrame:
     """Ingredient words of each description against ingredient phrases, by token sort."""
     from medweave.functions import rules as R
-    from medweave.operators import fuzzy as Z
     words = _stop_words(spark, folder)
     texts = _descriptions(spark, folder)
-    stripped = texts.select("original_description",
-                            X.strip_to_ingredient(F.col("original_description"), V.stop_array(words))
-                            .alias("_ingredient"))
-    roots = ingredient_to_root(spark, folder)
+    # Both are dear to compute and read several times.
+    stripped = cut_lineage(texts.select("original_description",
+                                        X.strip_to_ingredient(F.col("original_description"), V.stop_array(words))
+                                        .alias("_ingredient")))
+    roots = cut_lineage(ingredient_to_root(spark, folder))
     queries = stripped.where(F.col("_ingredient") != "")
-    best = Z.best_token_sort(queries, "_ingredient", roots, "phrase")
+    best = closest_by_token_sort(queries, "_ingredient", roots, "phrase")
     j = queries.join(best, "_ingredient", "left").join(roots, "phrase", "left")
     unique = F.coalesce(F.col("n_vtm") == 1, F.lit(False))
     ok = unique & (F.col("score") >= R.THRESHOLDS["ingredient"])

@@ -37,6 +37,7 @@ from medweave.operators import evaluate as EV
 from medweave.operators import exact as E
 from medweave.operators import fuzzy as Z
 from medweave.operators import vocabulary as V
+from medweave.operators.closest import closest_by_token_sort
 from medweave.session import cut_lineage
 
 KEY = ["original_description", "form_in_text"]
@@ -229,11 +230,11 @@ def full_vocabulary_stage(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def ingredient_stage(texts: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Ingredient words against ingredient phrases by token sort; every text is decided here."""
-    stripped = texts.select(TEXT, X.strip_to_ingredient(F.col(TEXT), V.stop_array(vocab.stop_words))
-                            .alias("_ingredient"))
+    stripped = _cut(texts.select(TEXT, X.strip_to_ingredient(F.col(TEXT), V.stop_array(vocab.stop_words))
+                                 .alias("_ingredient")))
     empty = stripped.where(F.col("_ingredient") == "")
     queries = stripped.where(F.col("_ingredient") != "")
-    best = Z.best_token_sort(queries, "_ingredient", vocab.roots, "phrase")
+    best = closest_by_token_sort(queries, "_ingredient", vocab.roots, "phrase")
     j = (queries.join(best, "_ingredient", "left").join(vocab.roots, "phrase", "left"))
     unique = F.coalesce(F.col("n_vtm") == 1, F.lit(False))
     ok = unique & (F.col("score") >= R.THRESHOLDS["ingredient"])
