@@ -112,6 +112,14 @@ def vocabulary_duplicates(vtm: DataFrame, vmp: DataFrame) -> DataFrame:
             .select("id_level", "vtm_id", "name", "copies"))
 
 
+def require_unique(vtm: DataFrame, vmp: DataFrame) -> None:
+    """Stop with the first repeated rows if there are any."""
+    repeated = vocabulary_duplicates(vtm, vmp).orderBy("id_level", "vtm_id", "name").limit(5).collect()
+    if repeated:
+        found = "; ".join(f"{row['id_level']} {row['vtm_id']} {row['name']!r} x {row['copies']}" for row in repeated)
+        raise ValueError(f"the vocabulary repeats substance rows or (substance, name) pairs: {found}")
+
+
 def _parent_problems(children: DataFrame, child_id: str, fk: str, parents: DataFrame, parent_id: str,
                      table: str, prefix: str) -> DataFrame:
     state = parents.groupBy(F.col(parent_id).alias("_pid")).agg(

@@ -154,10 +154,10 @@ def parsed_concepts(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_duplicates(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
     """Repeated vocabulary rows; with ``fail`` a non-empty result stops the run."""
-    dupes = V.vocabulary_duplicates(_t(spark, folder, "vtm"), _t(spark, folder, "vmp"))
-    if fail and dupes.limit(1).count() > 0:
-        raise ValueError("the vocabulary repeats substance rows or (substance, name) pairs")
-    return dupes
+    tables = _t(spark, folder, "vtm"), _t(spark, folder, "vmp")
+    if fail:
+        V.require_unique(*tables)
+    return V.vocabulary_duplicates(*tables)
 
 
 def vocabulary_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -348,7 +348,7 @@ def _table_diff() -> str:
         parts.append(f"""SELECT '{c}' AS column_name,
           count(*) FILTER (WHERE a._in IS NOT NULL AND b._in IS NOT NULL AND a.{c} IS DISTINCT FROM b.{c}) AS n_differ,
           count(*) FILTER (WHERE b._in IS NULL) AS n_only_a, count(*) FILTER (WHERE a._in IS NULL) AS n_only_b,
-          count(a._in) AS rows_a, count(b._in) AS rows_b, true AS schema_equal FROM j""")
+          (SELECT count(*) FROM a) AS rows_a, (SELECT count(*) FROM b) AS rows_b, true AS schema_equal FROM j""")
     return f"""
 WITH a AS (SELECT *, 1 AS _in FROM reviewed_matches WHERE starts_with(episode_name, 'review_2024')),
 b AS (SELECT *, 1 AS _in FROM reviewed_matches WHERE starts_with(episode_name, 'review_2025')),

@@ -96,9 +96,10 @@ class Vocabulary:
 
 def prepare_vocabulary(vtm: DataFrame, vmp: DataFrame, amp: DataFrame, amp_parsed: DataFrame,
                        vmp_parsed: DataFrame, forms: DataFrame, units: DataFrame,
-                       fail_on_duplicates: bool = False) -> Vocabulary:
-    if fail_on_duplicates and V.vocabulary_duplicates(vtm, vmp).limit(1).count() > 0:
-        raise ValueError("the vocabulary repeats substance rows or (substance, name) pairs")
+                       strict: bool = False) -> Vocabulary:
+    """Prepare the vocabulary for a run; with ``strict``, one that breaks uniqueness stops the run."""
+    if strict:
+        V.require_unique(vtm, vmp)
     concepts = _cut(V.current_concepts(vtm, vmp, amp))
     historic = V.historic_concepts(vtm, vmp, amp)
     index = _cut(E.signature_index(concepts, historic))
@@ -200,12 +201,15 @@ def linked_stage(candidates: DataFrame, vocab: Vocabulary) -> DataFrame:
     rolled = N.tie_rollup(tied, TEXT, vocab.concepts)
     score = tied.groupBy(TEXT).agg(F.max("confidence_score").alias("score"))
     own = tied.groupBy(TEXT, "match_id", "id_level").agg(F.min("match_term").alias("_own_term"))
+    # After a roll-up, the winner is the tied candidate that the roll-up starts from: supplier products first, then the lowest id.
+    winner = tied.groupBy(TEXT).agg(
+        F.min(F.struct(F.col("id_level") != "APID", V.num("match_id"), "match_term"))["match_term"].alias("_winner_term"))
     parents = vocab.concepts.groupBy(F.col("concept_id").alias("_cid"), F.col("id_level").alias("_clvl")).agg(
-        F.min("vtm_id").alias("_vtm"), F.min("name").alias("_name"))
-    j = (rolled.join(score, TEXT).join(own, [TEXT, "match_id", "id_level"], "left")
+        F.min("vtm_id").alias("_vtm"))
+    j = (rolled.join(score, TEXT).join(own, [TEXT, "match_id", "id_level"], "left").join(winner, TEXT)
          .join(parents, (F.col("match_id") == F.col("_cid")) & (F.col("id_level") == F.col("_clvl")), "left"))
-    # The numbers must agree with the concept that won, not with another one tied with it.
-    agree = F.coalesce(X.numbers_agree(F.col(TEXT), F.coalesce("_own_term", "_name")), F.lit(False))
+    # The numbers must agree with the candidate that won, not with its ancestor or another one tied with it.
+    agree = F.coalesce(X.numbers_agree(F.col(TEXT), F.coalesce("_own_term", "_winner_term")), F.lit(False))
     use_own = agree | F.col("_vtm").isNull()
     match_id = F.when(use_own, F.col("match_id")).otherwise(F.col("_vtm"))
     id_level = F.when(use_own, F.col("id_level")).otherwise(F.lit("VTMID"))
@@ -339,6 +343,10 @@ def link(keys: DataFrame, vocab: Vocabulary, reviews: DataFrame | None = None, r
     return publish(outcomes, vocab, reviews, run_id, version_id, when)
 
 
+#: With this session setting "true", no linking run starts on a vocabulary that breaks uniqueness.
+STRICT_SETTING = "medweave.vocabulary.strict"
+
+
 def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     from medweave.sources.tables import read_table
 
@@ -346,4 +354,4 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
         return read_table(spark, folder, name)
 
     return prepare_vocabulary(t("vtm"), t("vmp"), t("amp"), t("amp_parsed"), t("vmp_parsed"), t("form"),
-                              t("unit_of_measure"))
+                              t("unit_of_measure"), strict=spark.conf.get(STRICT_SETTING, "false") == "true")
