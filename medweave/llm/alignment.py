@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from medweave.llm.files import broadcast_file
 from medweave.llm.quality import BYTE_LEVEL_PATTERN
 
-#: Characters of text whose results leave Python together.
-CHARACTERS_AT_ONCE = 1 << 20
+#: Texts whose results leave Python together.
+TEXTS_AT_ONCE = 256
 #: A link is one number: the first vocabulary's id times this, plus the second's id.
 LINK_BASE = 1 << 31
 
@@ -60,8 +61,9 @@ class ByteLevelTokens:
         known = {i: token for token, i in ranks.items()}
         self.bytes_of = [known.get(i, b"") for i in range(max(known) + 1)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(" " + text)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of the text; their bytes always give it back."""
+        return self.encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
 
 
 class PieceTokens:
@@ -77,48 +79,46 @@ class PieceTokens:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> list[int]:
-        return self.pieces.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of the text, or none if their bytes don't give it back."""
+        ids = self.pieces.encode(text)
+        right = b"".join([self.bytes_of[i] for i in ids]) == f" {text}".encode()
+        return np.array(ids if right else [], np.int64)
 
 
 class Aligner:
     def __init__(self, vocabulary: bytes, model: bytes):
         self.vocabularies = ByteLevelTokens(vocabulary), PieceTokens(model)
         self.lengths = [np.array(list(map(len, v.bytes_of))) for v in self.vocabularies]
-        self.decimal = list(map(str, range(max(map(len, self.lengths)))))
+        # Every id with what can follow it in the text form of the groups.
+        self.marked = [str(i) + mark for mark in ",|;" for i in range(max(map(len, self.lengths)))]
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """The number of tokens of each vocabulary, their groups as text, and the links."""
-        lists = [vocabulary.encode(text) for vocabulary in self.vocabularies] if text else []
-        whole = f" {text}".encode()
-        if not text or any(b"".join(map(v.bytes_of.__getitem__, ids)) != whole for v, ids in zip(self.vocabularies, lists)):
+        lists = [vocabulary.encode(text) for vocabulary in self.vocabularies] if text else [()]
+        if not all(map(len, lists)):
             return 0, 0, "", np.zeros(0, np.int64)
-        a, b = map(np.array, lists)
-        after_a, after_b = (dict(zip(np.cumsum(size[ids]).tolist(), count(1))) for size, ids in zip(self.lengths, (a, b)))
-        common = sorted(after_a.keys() & after_b.keys())
-        cuts_a, cuts_b = (list(map(after.__getitem__, common)) for after in (after_a, after_b))
-        names_a, names_b = (list(map(self.decimal.__getitem__, ids)) for ids in lists)
-        groups, from_a, from_b = [], 0, 0
-        for to_a, to_b in zip(cuts_a, cuts_b):
-            of_a = names_a[from_a] if to_a == from_a + 1 else ",".join(names_a[from_a:to_a])
-            of_b = names_b[from_b] if to_b == from_b + 1 else ",".join(names_b[from_b:to_b])
-            groups.append(of_a + "|" + of_b)
-            from_a, from_b = to_a, to_b
-        links = a[np.array(cuts_a) - 1] * LINK_BASE + b[np.array(cuts_b) - 1]
-        return len(a), len(b), ";".join(groups), links
-
-
-def _portions(texts: list[str | None]) -> Iterator[slice]:
-    start = size = 0
-    for i, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= CHARACTERS_AT_ONCE or i == len(texts):
-            yield slice(start, i)
-            start, size = i, 0
+        after = [dict(zip(np.cumsum(size[ids]).tolist(), count(1))) for size, ids in zip(self.lengths, lists)]
+        common = sorted(after[0].keys() & after[1].keys())
+        cuts = [np.fromiter(map(own.__getitem__, common), np.int64, len(common)) for own in after]
+        a, b = lists
+        links = a[cuts[0] - 1] * LINK_BASE + b[cuts[1] - 1]
+        return len(a), len(b), self.written(lists, cuts), links
+
+    def written(self, lists: list[np.ndarray], cuts: list[np.ndarray]) -> str:
+        """The slices of both lists between their cuts, side by side."""
+        sizes = [np.diff(own, prepend=0) for own in cuts]
+        ids = np.empty(sum(map(len, lists)), np.int64)
+        ids[np.arange(len(lists[0])) + np.repeat(cuts[1] - sizes[1], sizes[0])] = lists[0]
+        ids[np.arange(len(lists[1])) + np.repeat(cuts[0], sizes[1])] = lists[1]
+        n = len(self.marked) // 3
+        ids[cuts[0] + cuts[1] - sizes[1] - 1] += n
+        ids[cuts[0] + cuts[1] - 1] += 2 * n
+        return "".join(map(self.marked.__getitem__, ids.tolist()))[:-1]
 
 
 def with_alignment(docs: DataFrame, tokenizer_dir: str, text: str = "text") -> DataFrame:
-    """Add a struct column ``alignment`` of both vocabularies' tokens over every whole text.
+    """Put a struct column ``alignment`` of both vocabularies' tokens in the place of every whole text.
 
     Its fields are n_a and n_b (tokens), groups ("a1,a2|b1;a3|b2,b3", the ids
     that cover the same bytes) and links (pairs of ids that end together,
@@ -130,18 +130,18 @@ def with_alignment(docs: DataFrame, tokenizer_dir: str, text: str = "text") -> D
     spark = docs.sparkSession
     vocabulary = broadcast_file(spark, f"{tokenizer_dir}/byte_bpe_50k.json")
     model = broadcast_file(spark, f"{tokenizer_dir}/piece_bpe_32k.model")
-    rest = docs.select(F.struct(*(c for c in docs.columns if c != "alignment")).alias("row"), F.col(text).alias("text"))
+    rest = docs.select(F.struct(*(c for c in docs.columns if c not in ("alignment", text))).alias("row"), F.col(text).alias("text"))
     schema = T.StructType([rest.schema["row"], T.StructField("alignment", ALIGNMENT)])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary.value, model.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in _portions(texts):
-                columns = zip(*map(aligner.align, texts[part]))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                few = batch[start : start + TEXTS_AT_ONCE]
+                columns = zip(*map(aligner.align, few.column(1).to_pylist()))
                 types = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
                 aligned = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ALIGNMENT.names)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], aligned], ["row", "alignment"])
+                yield pa.RecordBatch.from_arrays([few.column(0), aligned], ["row", "alignment"])
 
     return rest.mapInArrow(align, schema).select("row.*", "alignment")
 
@@ -154,27 +154,21 @@ def link_counts(aligned: DataFrame, links: str = "links") -> DataFrame:
     bound this table: it has fewer rows than their tokens have bytes.
     """
     counts = aligned.select(F.explode(links).alias("link")).groupBy("link").count()
-    second = F.col("link") % LINK_BASE
-    most = counts.groupBy(second.alias("second")).agg(F.max("count").alias("most"))
-    return counts.join(most, second == F.col("second")).select("link", "count", (F.col("count") == F.col("most")).alias("best"))
+    most = F.max("count").over(Window.partitionBy(F.col("link") % LINK_BASE))
+    return counts.withColumn("best", F.col("count") == most)
 
 
-def with_link_counts(aligned: DataFrame, links: str = "links") -> DataFrame:
-    """Add n_best (links that are the best for their second id) and count_sum (the corpus-wide counts of all links).
+def with_link_counts(aligned: DataFrame, key: str, links: str = "links") -> DataFrame:
+    """Put two sums in the place of the links: n_best and count_sum.
 
-    ``aligned`` is read twice, so it should be a stored table. Existing
-    columns of the two names are replaced.
+    n_best counts the links that are the best for their second id, and
+    count_sum adds up how often the corpus holds each link. ``aligned`` is
+    read more than once, so it should be a stored table with a different
+    ``key`` in every row. Existing columns of the two names are replaced.
     """
-    table = link_counts(aligned, links).orderBy("link").toPandas()
-    shared = aligned.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("link", "count", "best")])
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def look_up(batch: pa.Array) -> pa.Array:
-        link, count, best = shared.value
-        at = np.searchsorted(link, batch.flatten().to_numpy(zero_copy_only=False))
-        ends = np.cumsum([0, *batch.value_lengths().to_pylist()])
-        sums = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[ends] for values in (best, count)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
-
-    rest = [c for c in aligned.columns if c not in ("n_best", "count_sum")]
-    return aligned.select(F.struct(*rest).alias("row"), look_up(links).alias("found")).select("row.*", "found.*")
+    each = aligned.select(F.col(key).alias("_key"), F.explode(links).alias("link"))
+    counted = each.join(F.broadcast(link_counts(aligned, links)), "link")
+    sums = counted.groupBy("_key").agg(F.sum(F.col("best").cast("long")).alias("_best"), F.sum("count").alias("_sum"))
+    rest = [c for c in aligned.columns if c not in (links, "n_best", "count_sum")]
+    joined = aligned.select(F.struct(*rest).alias("row"), F.col(key).alias("_key")).join(sums, "_key", "left")
+    return joined.select("row.*", F.coalesce("_best", F.lit(0)).alias("n_best"), F.coalesce("_sum", F.lit(0)).alias("count_sum"))

@@ -157,17 +157,19 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how usual its links are in the corpus."""
     docs = alignment.with_alignment(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizers())
     found = F.col("alignment")
+    n_links = F.size(found.links).cast("long")
     digests = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         found.n_a.alias("n_a"),
         found.n_b.alias("n_b"),
-        F.size(found.links).cast("long").alias("n_groups"),
+        n_links.alias("n_groups"),
+        n_links.alias("n_links"),
         F.when(found.groups == "", "").otherwise(_hex(found.groups)).alias("groups_sha256"),
         found.links.alias("links"),
     )
-    counted = alignment.with_link_counts(saved(digests, "token-links"))
-    n_links = F.size("links").cast("long").alias("n_links")
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", "groups_sha256")
+    counted = alignment.with_link_counts(saved(digests, "token-links"), "row")
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from medweave.llm import alignment
 
 # Made-up texts: control characters, special tokens, a piece's own space mark, and bytes beyond the vocabulary.
 TEXTS = ["The committee met on Tuesday.", "", None, "a", "  two  spaces \n\n", "<|endoftext|> <s> <0x0A>", "a▁b", "zero\0byte",
-         "Überraschung 😀 漢字 ²", "x" * 3000, "näive text", "The committee met on Tuesday.", " ", "ab " * 2000]
+         "Überraschung 😀 漢字 ²", "x" * 3000, "näive text", "The committee met on Tuesday.", " ", "ab " * 2000,
+         "one  two \n three\u00a0four\x1c five\x85 six 's don't   ", " leading", "trailing ", "a \t b"]
 
 
 @pytest.fixture(scope="module")
@@ -37,17 +38,16 @@ def test_tokens_equal_those_of_the_vocabulary_file(folder, aligner):
     usual.encode_special_tokens = True
     for text in filter(None, TEXTS):
         ids = usual.encode(f" {text}", add_special_tokens=False).ids
-        assert aligner.vocabularies[0].encode(text) == ids
+        assert aligner.vocabularies[0].encode(text).tolist() == ids
         assert b"".join(aligner.vocabularies[0].bytes_of[i] for i in ids) == f" {text}".encode()
 
 
 def test_groups_cover_the_same_bytes_and_links_end_together(aligner):
-    for text in TEXTS:
-        n_a, n_b, groups, links = aligner.align(text)
+    for text, (n_a, n_b, groups, links) in zip(TEXTS, map(aligner.align, TEXTS)):
         if not n_a:
             assert (n_b, groups, len(links)) == (0, "", 0) and (not text or "▁" in text)
             continue
-        a, b = (v.encode(text) for v in aligner.vocabularies)
+        a, b = (v.encode(text).tolist() for v in aligner.vocabularies)
         sides = [[list(map(int, side.split(","))) for side in group.split("|")] for group in groups.split(";")]
         assert [i for side, _ in sides for i in side] == a and [i for _, side in sides for i in side] == b
         tokens = [[v.bytes_of[i] for i in ids] for v, ids in zip(aligner.vocabularies, (a, b))]
@@ -59,20 +59,21 @@ def test_groups_cover_the_same_bytes_and_links_end_together(aligner):
 
 
 def test_counts_cover_the_corpus(spark, folder):
-    rows = [(i % 9, text, "own") for i, text in enumerate(TEXTS)]
-    docs = spark.createDataFrame(rows, "doc_id int, text string, found string").repartition(4)
-    aligned = alignment.with_alignment(docs, folder).select("doc_id", "found", "alignment.links").cache()
-    got = alignment.with_link_counts(aligned).collect()
-    counts = Counter(link for row in got for link in row["links"])
+    rows = [(i, text, "own") for i, text in enumerate(TEXTS)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row string").repartition(4)
+    aligned = alignment.with_alignment(docs, folder).select("doc_id", "row", "alignment.links").cache()
+    links = {row["doc_id"]: row["links"] for row in aligned.collect()}
+    counts = Counter(link for own in links.values() for link in own)
     best = {}
     for link, n in counts.items():
         best[link % alignment.LINK_BASE] = max(n, best.get(link % alignment.LINK_BASE, 0))
-    assert len(got) == len(TEXTS) and got[0]["found"] == "own"
-    for row in got:
-        assert row["count_sum"] == sum(counts[link] for link in row["links"])
-        assert row["n_best"] == sum(counts[link] == best[link % alignment.LINK_BASE] for link in row["links"])
-    nothing = alignment.with_alignment(docs.limit(0), folder).select("alignment.links")
-    assert alignment.with_link_counts(nothing).count() == 0
+    got = alignment.with_link_counts(aligned, "doc_id")
+    assert got.columns == ["doc_id", "row", "n_best", "count_sum"]
+    assert {tuple(row) for row in got.collect()} == {
+        (i, "own", sum(counts[link] == best[link % alignment.LINK_BASE] for link in own), sum(counts[link] for link in own))
+        for i, own in links.items()}
+    nothing = alignment.with_alignment(docs.limit(0), folder).select("doc_id", "alignment.links")
+    assert alignment.with_link_counts(nothing, "doc_id").count() == 0
 
 
 def test_byte_alphabet_is_the_one_of_the_file(folder):
