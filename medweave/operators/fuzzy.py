@@ -39,14 +39,12 @@ def _scoring_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism * 2)
 
 
-def length_band_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str,
-                      extra_keys: list[str] | None = None) -> DataFrame:
+def length_band_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """Pairs whose lengths are within a factor of 1.5, by an equi-join on length.
 
     The right side (vocabulary-sized) is exploded over the left lengths it
     can pair with: la in [ceil(2 lb / 3), floor(3 lb / 2)].
     """
-    keys = ["_len"] + (extra_keys or [])
     lb = F.length(F.col(right_text))
     exploded = (right.where(lb > 0)
                 .withColumn("_len", F.explode(F.sequence(F.floor((2 * lb + 2) / 3).cast("int"),
@@ -55,10 +53,10 @@ def length_band_pairs(left: DataFrame, left_text: str, right: DataFrame, right_t
     n = _scoring_partitions(left.sparkSession)
     probes = left.where(la > 0).withColumn("_len", la).repartition(n, F.col(left_text))
     if within_rows(exploded, BROADCAST_ROW_LIMIT):
-        return probes.join(F.broadcast(exploded), keys).drop("_len")
+        return probes.join(F.broadcast(exploded), "_len").drop("_len")
     salted_probes = probes.withColumn("_salt", F.pmod(F.xxhash64(F.col(left_text)), F.lit(SALT_BUCKETS)))
     salted = exploded.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted_probes.join(salted, keys + ["_salt"]).drop("_len", "_salt")
+    return salted_probes.join(salted, ["_len", "_salt"]).drop("_len", "_salt")
 
 
 def name_choices(concepts: DataFrame) -> DataFrame:
