@@ -30,3 +30,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, which it removes once its result is written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """Like the function ``saved``, for a table that ``remove`` deletes."""
+        path = fresh_dir(self.spark, name)
+        self._made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the tables that this object wrote; nothing may read them afterwards."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        while self._made:
+            path = jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            path.getFileSystem(conf).delete(path, True)

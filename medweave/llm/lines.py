@@ -2,12 +2,14 @@
 
 Lines that are equal apart from case and white space count as one. All others
 need an edit-similarity check: lines with the same words but other digits or
-punctuation are compared with one line of their kind. Further candidates share
-one of 16 keys, each made of the least of three hashes over the line's 8-byte
-strings. Lines that share much text are likely to agree in a key, wherever the
-edits are. Candidates with very different lengths or SimHashes are left out.
-Pairs that pass the check are linked, and of each connected group of lines the
-first occurrence stays.
+punctuation are compared with the first line of their kind. For other edits,
+each line gets 12 min-hashes of its 6-byte strings, and two neighbouring ones
+make a key. Lines that share much text are likely to agree in a key, wherever
+the edits are. The lines of a key are sorted by a third min-hash, and each is
+compared with the first and with the one before it, so the work grows with the
+lines and not with the pairs of a common key. Candidates with very different
+lengths or SimHashes are left out. Pairs that pass the check are linked, and of
+each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,33 +21,29 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from medweave.llm.components import connected_components
-from medweave.llm.files import saved
+from medweave.llm.files import Scratch, saved
 
 GRAM = 4
 #: Most bits in which the SimHashes of lines with an edit similarity of 0.8 differ, but for one in a hundred or so.
 DISTANCE = 20
-#: Bytes of the strings that keys are made from, keys of a line, and hashes of a key.
-STRING = 8
-KEYS = 16
-HASHES = 3
+#: Bytes of the strings that min-hashes are taken over, and min-hashes of a line.
+STRING = 6
+HASHES = 12
 SIMILARITY = 0.8
-#: Lines whose words take fewer bytes only match lines with the same words: an edit there makes another sentence.
-LEAST_FUZZY = 24
 #: Bytes of text whose lines are hashed together; few enough for the processor's cache.
 BYTES_AT_ONCE = 1 << 17
 #: A-Z in lower case; ASCII digits, punctuation and white space, but for line ends, as spaces.
 _NORMAL = bytes(
     b if b >= 0x80 or b == 0x0A or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
-_FACTORS = np.random.default_rng(5).integers(1, 1 << 31, KEYS * HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _LANES = np.uint64(0x0101010101010101)
-LINE = "id {id}, key long, line int, hash long, words long, fingerprint long, length int, keys array<int>"
-#: Rounds that join most groups of lines before their other pairs are looked at.
-FIRST_STEPS = 2
+LINE = "id {id}, key long, line int, hash long, words long, fingerprint long, length int, least array<int>"
 
 
 def plain_lines(text: str) -> list[bytes]:
@@ -74,16 +72,13 @@ def _strings(lines: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed ^ (mixed >> np.uint64(32)), length
 
 
-def shared_text_keys(lines: list[bytes]) -> np.ndarray:
-    """The keys of every line: two lines agree in each with the cube of the share of strings they have in common."""
-    keys = np.zeros((len(lines), KEYS), np.uint32)
-    if lines:
-        mixed, length = _strings(lines, STRING)
-        mixed, start = mixed.astype(np.uint32), np.cumsum(length) - length
-        for i, factor in enumerate(_FACTORS):
-            key = (keys[:, i // HASHES] ^ np.minimum.reduceat(mixed * factor, start)) * np.uint32(0x9E3779B1)
-            keys[:, i // HASHES] = key ^ (key >> np.uint32(15))
-    return keys.view(np.int32)
+def least_hashes(lines: list[bytes]) -> np.ndarray:
+    """The min-hashes of every line: two lines agree in each with the share of strings they have in common."""
+    if not lines:
+        return np.zeros((0, HASHES), np.int32)
+    mixed, length = _strings(lines, STRING)
+    mixed, start = mixed.astype(np.uint32), np.cumsum(length) - length
+    return np.stack([np.minimum.reduceat(mixed * factor, start) for factor in _FACTORS], axis=1).view(np.int32)
 
 
 def simhashes(lines: list[bytes]) -> np.ndarray:
@@ -111,41 +106,25 @@ def _hashes(lines: list[bytes]) -> np.ndarray:
 
 
 def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line of each text: hashes of the line and of its words (null if blank), and, unless short, what finds similar lines."""
+    """One row per line of each text that isn't blank: hashes of the line and of its words, and what finds similar lines."""
     for batch in batches:
         size = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // BYTES_AT_ONCE, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             part = batch.slice(start, end - start)
-            texts = [plain_lines(text.as_py()) for text in part.column("text")]
-            owner = np.repeat(np.arange(len(texts)), [len(lines) for lines in texts])
-            lines = [line for text in texts for line in text]
-            words = [words_of(line) for line in lines]
-            length = np.array([len(line) for line in words])
-            fuzzy = length >= LEAST_FUZZY
-            long = [line for line, wanted in zip(lines, fuzzy) if wanted]
-            prints = np.zeros(len(lines), np.int64)
-            prints[fuzzy] = simhashes(long)
-            ends = np.concatenate([[0], np.cumsum(fuzzy) * KEYS])
+            found = [
+                (owner, n, line)
+                for owner, text in enumerate(part.column("text"))
+                for n, line in enumerate(plain_lines(text.as_py())) if line
+            ]
+            owner, number, lines = zip(*found) if found else ((), (), ())
+            owner, words = pa.array(owner, pa.int32()), [words_of(line) for line in lines]
             yield pa.RecordBatch.from_arrays([
-                part.column("id").take(pa.array(owner)), part.column("key").take(pa.array(owner)),
-                pa.array(np.concatenate([np.arange(len(text)) for text in texts]), pa.int32()),
-                pa.array(_hashes(lines), mask=length == 0), pa.array(_hashes(words), mask=length == 0),
-                pa.array(prints, mask=~fuzzy), pa.array([len(line.decode()) for line in lines], pa.int32()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shared_text_keys(long).ravel())),
-            ], ["id", "key", "line", "hash", "words", "fingerprint", "length", "keys"])
-
-
-def shared_keys(prints: DataFrame) -> DataFrame:
-    """(key, hash, fingerprint, length, center) for line hashes that share a key with another one.
-
-    ``center`` is the smallest member of all that share the key.
-    """
-    table = prints.select("hash", "fingerprint", "length", F.posexplode("keys").alias("n", "key"))
-    table = table.select("hash", "fingerprint", "length", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("key")).alias("key"))
-    shared = table.groupBy("key").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least != most")
-    centers = prints.select(F.col("hash").alias("least"), F.struct("hash", "fingerprint", "length").alias("center"))
-    return table.join(shared.join(centers, "least").select("key", "center"), "key")
+                part.column("id").take(owner), part.column("key").take(owner), pa.array(number, pa.int32()),
+                pa.array(_hashes(lines)), pa.array(_hashes(words)), pa.array(simhashes(lines)),
+                pa.array([len(line.decode()) for line in lines], pa.int32()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * HASHES, pa.int32()), least_hashes(lines).ravel()),
+            ], ["id", "key", "line", "hash", "words", "fingerprint", "length", "least"])
 
 
 def _near(a: str, b: str) -> Column:
@@ -162,25 +141,25 @@ def same_words(firsts: DataFrame) -> DataFrame:
     return pairs.where("a != b")
 
 
-def linked_lines(prints: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect similar lines with the same words or a common key.
-
-    Lines are first linked to the center of their keys, which already joins
-    most large groups. Only pairs that this leaves in different components
-    are compared with each other, so that a group of copies costs a few links
-    a line and not one for every pair.
-    """
-    members = saved(shared_keys(prints), "line-keys")
-    stars = members.where((F.col("hash") != F.col("center.hash")) & _near("", "center."))
-    stars = stars.select(F.col("center.hash").alias("a"), F.col("hash").alias("b")).union(same_words(firsts)).distinct()
-    stars = saved(verified_pairs(stars, firsts, docs), "links")
-    groups = connected_components(stars, "a", "b", FIRST_STEPS).toDF("hash", "component")
-    known = members.join(groups, "hash", "left").select("key", "hash", "fingerprint", "length", F.coalesce("component", "hash").alias("component"))
-    left, right = known.alias("l"), known.alias("r")
-    apart = (F.col("l.hash") < F.col("r.hash")) & (F.col("l.component") != F.col("r.component"))
-    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & apart & _near("l.", "r."))
-    rest = saved(rest.select(F.col("l.hash").alias("a"), F.col("r.hash").alias("b")).distinct(), "line-pairs")
-    return stars.union(verified_pairs(rest, firsts, docs))
+def neighbours(firsts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that share a key and may be similar: each with the key's first line and with the one before it."""
+    least = [F.get("least", F.lit(i)) for i in range(HASHES)]
+    keys = F.array(*(
+        F.struct(
+            F.shiftleft(least[i].cast("long"), 32).bitwiseXOR(least[(i + 1) % HASHES].cast("long")).alias("key"),
+            least[(i + 2) % HASHES].alias("rank"),
+        )
+        for i in range(HASHES)
+    ))
+    table = firsts.select("hash", "fingerprint", "length", F.explode(keys).alias("k")).select("hash", "fingerprint", "length", "k.*")
+    line, order = F.struct("hash", "fingerprint", "length"), Window.partitionBy("key").orderBy("rank", "hash")
+    before = table.select(
+        "hash", "fingerprint", "length", F.lag(line).over(order).alias("previous"),
+        F.first(line).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("leading"),
+    ).where("previous is not null")
+    pairs = before.select("hash", "fingerprint", "length", F.explode(F.array("previous", "leading")).alias("other"))
+    different = F.col("hash") != F.col("other.hash")
+    return pairs.where(different & _near("", "other.")).select(F.least("hash", "other.hash").alias("a"), F.greatest("hash", "other.hash").alias("b"))
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -250,41 +229,62 @@ def verified_pairs(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> Data
     return both.where(similar_lines(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
 
-def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents with repeated lines removed, and columns n_lines and n_removed (long).
-
-    Occurrences are ordered by document id, then by line; the first of each
-    group stays. Blank lines always stay. A null text stays null and has no
-    lines. Equal rows count as one document, so both keep the same lines;
-    different texts under one id, or without an id, are separate documents.
-    Existing columns n_lines and n_removed are replaced.
-    """
-    rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    keyed = docs.select(F.struct(*rest).alias("doc"), F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
-    texts = keyed.where("text is not null").select("id", "key", "text")
-    lines = saved(texts.mapInArrow(line_rows, LINE.format(id=texts.schema["id"].dataType.simpleString())), "lines")
+def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """(id, key, lines): numbers of the lines of each text that occur earlier in the corpus."""
+    texts = docs.where("text is not null")
+    lines = scratch.saved(texts.mapInArrow(line_rows, LINE.format(id=texts.schema["id"].dataType.simpleString())), "lines")
     place = F.struct("id", "key", "line")
-    firsts = saved(
-        lines.where("hash is not null").groupBy("hash").agg(
-            F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("words", "fingerprint", "length", "keys"))),
+    firsts = scratch.saved(
+        lines.groupBy("hash").agg(
+            F.min(place).alias("first"), F.count("*").alias("n"),
+            *(F.first(c).alias(c) for c in ("words", "fingerprint", "length", "least"))),
         "first-lines",
     )
-    links = linked_lines(firsts.where("fingerprint is not null").select("hash", "fingerprint", "length", "keys"), firsts.select("hash", "words", "first"), keyed)
+    pairs = scratch.saved(neighbours(firsts).union(same_words(firsts)).distinct(), "line-pairs")
+    links = scratch.saved(verified_pairs(pairs, firsts.select("hash", "first"), docs), "similar-lines")
     moved = connected_components(links, "a", "b").toDF("hash", "component")
     # Groups of more than one line are few; all other lines stand for themselves.
-    grouped = firsts.join(moved.select("hash").union(moved.select("component")).distinct(), "hash").join(moved, "hash", "left")
-    grouped = grouped.select("hash", "first", F.coalesce("component", "hash").alias("component"))
+    members = moved.union(moved.select("component", "component").distinct())
+    grouped = members.join(firsts.select("hash", "first"), "hash")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     leading = grouped.join(leaders, "component").select("hash", "leader")
-    kept = firsts.join(leading, "hash", "left").select("hash", F.coalesce("leader", "first").alias("leader"))
-    flags = lines.join(kept, "hash", "left").select(
-        "id", "key", "line", (F.col("leader").isNull() | F.col("leader").eqNullSafe(place)).alias("stays")
-    )
-    by_doc = flags.groupBy("id", "key").agg(F.array_sort(F.collect_set(F.struct("line", "stays"))).alias("flags"))
-    joined = keyed.join(by_doc, keyed.id.eqNullSafe(by_doc.id) & (keyed.key == by_doc.key), "left")
-    left_over = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: F.get("flags", i).stays), "\n")
-    return joined.select("doc.*", F.when(F.col("text").isNotNull(), left_over).alias("_left"), "flags").select(
-        *(F.col("_left").alias(c) if c == text else F.col(c) for c in rest),
-        F.coalesce(F.array_size("flags"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size(F.filter("flags", lambda f: ~f.stays)), F.lit(0)).cast("long").alias("n_removed"),
+    copied = firsts.select("hash", "first", "n").join(leading, "hash", "left").where("n > 1 or leader is not null")
+    copied = copied.select("hash", F.coalesce("leader", "first").alias("leader"))
+    repeated = lines.select("id", "key", "line", "hash").join(copied, "hash").where(~F.col("leader").eqNullSafe(place))
+    return repeated.groupBy("id", "key").agg(F.collect_set("line").alias("lines"))
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, lines: pd.Series) -> pd.Series:
+    """Each text without the lines of these numbers."""
+    left = []
+    for whole, numbers in zip(text, lines):
+        gone = set(numbers)
+        left.append("\n".join(line for n, line in enumerate(whole.split("\n")) if n not in gone))
+    return pd.Series(left, dtype=object)
+
+
+def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Documents with repeated lines removed, and columns n_lines and n_removed (long).
+
+    Occurrences are ordered by document id, then by line; the first of each
+    group stays. Blank lines always stay. A null text stays null and has no
+    lines; a table without rows gives one without rows. Equal rows count as one
+    document, so both keep the same lines; different texts under one id, or
+    without an id, are separate documents. Other columns may have any name;
+    existing columns n_lines and n_removed are replaced.
+    """
+    rest = [c for c in docs.columns if c not in ("n_lines", "n_removed", text)]
+    keyed = docs.select(F.struct(*(docs[f"`{c}`"] for c in rest)).alias("doc"), docs[id].alias("id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("key"))
+    scratch = Scratch(docs.sparkSession)
+    repeated = saved(repeated_lines(keyed.select("id", "key", "text"), scratch), "repeated-lines")
+    scratch.remove()
+    joined = keyed.join(repeated, keyed.id.eqNullSafe(repeated.id) & (keyed.key == repeated.key), "left").select("doc", "text", "lines")
+    left = _without(F.coalesce("text", F.lit("")), F.coalesce("lines", F.array().cast("array<int>")))
+    joined = joined.select("doc", "text", "lines", left.alias("left"))
+    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    return joined.select(
+        *(F.when(F.col("text").isNotNull(), F.col("left")).alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns if c in (*rest, text)),
+        F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_removed"),
     )

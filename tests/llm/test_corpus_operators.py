@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables: nulls, empty and repeated rows, ties, and clashing columns."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,32 @@ def test_different_texts_under_one_id_all_stay(spark):
              (9, PROSE.upper()), (9, PROSE.upper())]
     kept = stages.keep_one_of_each_group(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
     assert sorted(r["text"] for r in kept.collect()) == sorted([texts[1][1], texts[2][1], texts[3][1], PROSE.upper()])
+
+
+def test_repeated_lines_with_any_column_names_and_without_rows(spark):
+    rows = spark.createDataFrame([(1, PROSE, 5, 6, 7), (2, f"new\n{PROSE}", 5, 6, 7), (2, f"new\n{PROSE}", 5, 6, 7)],
+                                 "doc_id long, text string, flags int, _left int, lines int")
+    found = lines.without_repeated_lines(rows)
+    assert sorted(map(tuple, found.collect())) == [(1, PROSE, 5, 6, 7, 1, 0)] + 2 * [(2, "new", 5, 6, 7, 2, 1)]
+    assert lines.without_repeated_lines(rows.limit(0)).collect() == []
+
+
+def test_repeated_lines_equal_a_search_over_all_pairs(spark):
+    # Made-up sentences, of which every third gets one word replaced.
+    rng = random.Random(8)
+    words = [f"{a}{b}{c}" for a in ("tra", "mo", "ke", "shi") for b in ("lin", "do", "var") for c in ("e", "ter", "s", "ing", "al")]
+    texts = []
+    for i in range(150):
+        line = [rng.choice(words) for _ in range(rng.randrange(15, 40))]
+        if i % 3 == 2:
+            line = rng.choice(texts[:i]).split()
+            line[rng.randrange(len(line))] = rng.choice(words)
+        texts.append(" ".join(line))
+    group = list(range(len(texts)))
+    for j, b in enumerate(texts):
+        for i, a in enumerate(texts[:j]):
+            if lines.within_edits(a, b, max(len(a), len(b)) // 5):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == {i for i, g in enumerate(group) if i != g}
