@@ -3,13 +3,13 @@
 Lines that are equal apart from case and white space count as one. All others
 need an edit-similarity check: lines with the same words but other digits or
 punctuation are compared with the first line of their kind. For other edits,
-each line gets 12 min-hashes of its 6-byte strings, and two neighbouring ones
+each line gets 12 min-hashes of its 8-byte strings, and two neighbouring ones
 make a key. Lines that share much text are likely to agree in a key, wherever
-the edits are. The lines of a key are sorted by a third min-hash, and each is
-compared with the first and with the one before it, so the work grows with the
-lines and not with the pairs of a common key. Candidates with very different
-lengths or SimHashes are left out. Pairs that pass the check are linked, and of
-each connected group of lines the first occurrence stays.
+the edits are. The lines of a key are sorted by their other min-hashes, and each
+is compared with the first and with the one before it, so the work grows with
+the lines and not with the pairs of a common key. Candidates that agree in few
+min-hashes are left out. Pairs that pass the check are linked, and of each
+connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ from pyspark.sql.types import StringType
 from medweave.llm.components import connected_components
 from medweave.llm.files import Scratch, saved
 
-GRAM = 4
-#: Most bits in which the SimHashes of lines with an edit similarity of 0.8 differ, but for one in a hundred or so.
-DISTANCE = 20
 #: Bytes of the strings that min-hashes are taken over, and min-hashes of a line.
-STRING = 6
+STRING = 8
 HASHES = 12
+#: Bits of each min-hash that are compared, and in how many min-hashes similar lines agree at least.
+MARK = 5
+AGREEING = 3
 SIMILARITY = 0.8
 #: Bytes of text whose lines are hashed together; few enough for the processor's cache.
 BYTES_AT_ONCE = 1 << 17
@@ -42,8 +42,7 @@ _NORMAL = bytes(
     b if b >= 0x80 or b == 0x0A or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_LANES = np.uint64(0x0101010101010101)
-LINE = "id {id}, key long, line int, hash long, words long, fingerprint long, length int, least array<int>"
+LINE = "id {id}, key long, line int, hash long, words long, marks long, least array<int>"
 
 
 def plain_lines(text: str) -> list[bytes]:
@@ -81,24 +80,10 @@ def least_hashes(lines: list[bytes]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(mixed * factor, start) for factor in _FACTORS], axis=1).view(np.int32)
 
 
-def simhashes(lines: list[bytes]) -> np.ndarray:
-    """SimHash of every line's 4-grams; ties take the bit of the whole line's hash."""
-    if not lines:
-        return np.zeros(0, np.int64)
-    mixed, length = _strings(lines, GRAM)
-    # Eight counters share a word, so pieces of at most 255 grams are summed first, and then the pieces of a line.
-    start = np.cumsum(length) - length
-    pieces = -(-length // 255)
-    piece_line = np.repeat(np.arange(len(lines)), pieces)
-    piece_start = start[piece_line] + 255 * (np.arange(len(piece_line)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    counts = np.empty((len(lines), 8, 8), np.int64)
-    for bit in range(8):
-        sums = np.add.reduceat((mixed >> np.uint64(bit)) & _LANES, piece_start)
-        counts[:, :, bit] = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8).astype(np.int64), np.cumsum(pieces) - pieces, axis=0)
-    tie = np.array([xxhash.xxh64_intdigest(line, 1) for line in lines], "<u8").view(np.uint8).reshape(-1, 8)
-    tie_bits = np.unpackbits(tie, axis=1, bitorder="little").reshape(-1, 8, 8)
-    bits = 2 * counts + tie_bits > length[:, None, None]
-    return np.packbits(bits.reshape(len(lines), 64), axis=1, bitorder="little").view("<i8").ravel()
+def marks_of(least: np.ndarray) -> np.ndarray:
+    """The low bits of a line's min-hashes side by side in one number."""
+    low = (least & ((1 << MARK) - 1)).astype(np.int64)
+    return (low << np.arange(0, MARK * HASHES, MARK)).sum(axis=1, dtype=np.int64)
 
 
 def _hashes(lines: list[bytes]) -> np.ndarray:
@@ -119,19 +104,19 @@ def line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ]
             owner, number, lines = zip(*found) if found else ((), (), ())
             owner, words = pa.array(owner, pa.int32()), [words_of(line) for line in lines]
+            least = least_hashes(lines)
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(owner), part.column("key").take(owner), pa.array(number, pa.int32()),
-                pa.array(_hashes(lines)), pa.array(_hashes(words)), pa.array(simhashes(lines)),
-                pa.array([len(line.decode()) for line in lines], pa.int32()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * HASHES, pa.int32()), least_hashes(lines).ravel()),
-            ], ["id", "key", "line", "hash", "words", "fingerprint", "length", "least"])
+                pa.array(_hashes(lines)), pa.array(_hashes(words)), pa.array(marks_of(least)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * HASHES, pa.int32()), least.ravel()),
+            ], ["id", "key", "line", "hash", "words", "marks", "least"])
 
 
 def _near(a: str, b: str) -> Column:
-    """Whether two lines may be similar, by their lengths and fingerprints."""
-    sizes = [F.col(f"{side}length") for side in (a, b)]
-    bits = F.bit_count(F.col(f"{a}fingerprint").bitwiseXOR(F.col(f"{b}fingerprint")))
-    return (F.least(*sizes) >= F.greatest(*sizes) * SIMILARITY - 1e-6) & (bits <= DISTANCE)
+    """Whether two lines may be similar, by the min-hashes they agree in."""
+    apart = F.col(a).bitwiseXOR(F.col(b))
+    same = [(apart.bitwiseAND(F.lit(((1 << MARK) - 1) << at)) == 0).cast("int") for at in range(0, MARK * HASHES, MARK)]
+    return sum(same[1:], same[0]) >= AGREEING
 
 
 def same_words(firsts: DataFrame) -> DataFrame:
@@ -143,23 +128,17 @@ def same_words(firsts: DataFrame) -> DataFrame:
 
 def neighbours(firsts: DataFrame) -> DataFrame:
     """Pairs (a, b) of lines that share a key and may be similar: each with the key's first line and with the one before it."""
-    least = [F.get("least", F.lit(i)) for i in range(HASHES)]
-    keys = F.array(*(
-        F.struct(
-            F.shiftleft(least[i].cast("long"), 32).bitwiseXOR(least[(i + 1) % HASHES].cast("long")).alias("key"),
-            least[(i + 2) % HASHES].alias("rank"),
-        )
-        for i in range(HASHES)
-    ))
-    table = firsts.select("hash", "fingerprint", "length", F.explode(keys).alias("k")).select("hash", "fingerprint", "length", "k.*")
-    line, order = F.struct("hash", "fingerprint", "length"), Window.partitionBy("key").orderBy("rank", "hash")
+    least = [F.get("least", F.lit(i)).cast("long") for i in range(HASHES)]
+    keys = F.array(*(F.shiftleft(least[i], 32).bitwiseXOR(least[(i + 1) % HASHES]) for i in range(HASHES)))
+    table = firsts.select("hash", "marks", F.explode(keys).alias("key"))
+    line, order = F.struct("hash", "marks"), Window.partitionBy("key").orderBy("marks", "hash")
     before = table.select(
-        "hash", "fingerprint", "length", F.lag(line).over(order).alias("previous"),
+        "hash", "marks", F.lag(line).over(order).alias("previous"),
         F.first(line).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("leading"),
     ).where("previous is not null")
-    pairs = before.select("hash", "fingerprint", "length", F.explode(F.array("previous", "leading")).alias("other"))
+    pairs = before.select("hash", "marks", F.explode(F.array("previous", "leading")).alias("other"))
     different = F.col("hash") != F.col("other.hash")
-    return pairs.where(different & _near("", "other.")).select(F.least("hash", "other.hash").alias("a"), F.greatest("hash", "other.hash").alias("b"))
+    return pairs.where(different & _near("marks", "other.marks")).select(F.least("hash", "other.hash").alias("a"), F.greatest("hash", "other.hash").alias("b"))
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -172,7 +151,7 @@ def within_edits(a: str, b: str, most: int) -> bool:
         return False
     a, b = _without_common_start(a, b)
     a, b = (text[::-1] for text in _without_common_start(a[::-1], b[::-1]))
-    if not a or not b:
+    if not a or not b or _replaced(a, b) <= most:
         return True
     full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
     places: dict[str, int] = {}
@@ -192,6 +171,12 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
+def _replaced(a: str, b: str) -> float:
+    """Edits that replace each differing word by the one in its place: the distance is no larger. Endless if word counts differ."""
+    a, b = a.split(" "), b.split(" ")
+    return sum(max(len(x), len(y)) for x, y in zip(a, b) if x != y) if len(a) == len(b) else float("inf")
+
+
 def _without_common_start(a: str, b: str) -> tuple[str, str]:
     """Both texts from their first difference on, found by binary search."""
     low, high = 0, min(len(a), len(b))
@@ -237,7 +222,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     firsts = scratch.saved(
         lines.groupBy("hash").agg(
             F.min(place).alias("first"), F.count("*").alias("n"),
-            *(F.first(c).alias(c) for c in ("words", "fingerprint", "length", "least"))),
+            *(F.first(c).alias(c) for c in ("words", "marks", "least"))),
         "first-lines",
     )
     pairs = scratch.saved(neighbours(firsts).union(same_words(firsts)).distinct(), "line-pairs")

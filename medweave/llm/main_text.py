@@ -4,7 +4,10 @@ Every node of the page's tree gets a density: its characters per tag, scaled
 down by the share that stands in links. Menus and notices have many tags and
 links for little text. The node whose children's densities sum highest holds
 the article, and the least density on its path up to the body is the
-threshold that its own parts must reach to count as content.
+threshold that link lists inside it must reach to count as content.
+
+Names such as "sidebar" and elements such as forms mark blocks as furniture.
+They are hints: a marked block that holds nearly all of a page's text stays.
 """
 
 from __future__ import annotations
@@ -20,11 +23,18 @@ from pyspark.sql import functions as F
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text, whatever their density.
+#: Elements that never hold article text.
 NEVER_TEXT = frozenset(
-    "head script style noscript template iframe nav header footer aside form button select textarea "
-    "input dialog menu svg canvas object audio video".split()
+    "head script style noscript template iframe button select textarea input svg canvas object audio video".split()
 )
+#: Elements that mark a block as page furniture.
+FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
+#: Names that say what stands beside or inside a block, not what it is.
+MODIFIER = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+", re.IGNORECASE)
+#: A marked block stays if it holds this many times the unlinked text outside of marked blocks.
+OUTWEIGHS = 10
+#: Links that make a list a menu.
+MENU_LINKS = 3
 #: Words in class, id or role that mark a block as page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|banner|cookies?|consent|notices?|popup|modal|newsletter|"
@@ -50,12 +60,12 @@ WALLS = frozenset("ul ol dl table div section article main aside body html block
 class Node:
     """An element with its text and child elements in page order, and the counts below it."""
 
-    __slots__ = ("tag", "parent", "content", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "content", "dropped", "marked", "plain", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
         self.content: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
@@ -77,10 +87,10 @@ class TreeBuilder(HTMLParser):
                 break
             node = node.parent
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
-        dropped = self.open.dropped or tag in NEVER_TEXT or (
-            bool(names) and tag not in ("html", "body", "main") and FURNITURE.search(names) is not None
+        marked = tag in FURNITURE_TAGS or (
+            bool(names) and tag not in ("html", "body", "main") and FURNITURE.search(MODIFIER.sub(" ", names)) is not None
         )
-        new = Node(tag, self.open, dropped)
+        new = Node(tag, self.open, self.open.dropped or tag in NEVER_TEXT, marked)
         self.open.content.append(new)
         self.nodes.append(new)
         if tag not in VOID:
@@ -102,6 +112,26 @@ class TreeBuilder(HTMLParser):
         self.open.content.append(data)
 
 
+def drop_furniture(nodes: list[Node]) -> None:
+    """Drop the marked blocks with all they hold, but for those that hold nearly all of the page's unlinked text."""
+    linked = {id(nodes[0]): False}
+    for node in nodes[1:]:
+        linked[id(node)] = node.tag == "a" or linked[id(node.parent)]
+    for node in reversed(nodes):
+        if not node.dropped and not linked[id(node)]:
+            node.plain += sum(len(part.strip()) for part in node.content if type(part) is str)
+        if node.parent is not None and not node.marked:
+            node.parent.plain += node.plain
+    outside = nodes[0].plain
+    for node in nodes[1:]:
+        if node.parent.dropped:
+            node.dropped = True
+        elif node.marked and node.plain > OUTWEIGHS * outside:
+            outside += node.plain
+        elif node.marked:
+            node.dropped = True
+
+
 def measure(nodes: list[Node]) -> None:
     """Composite text density of every node that may hold text, and the sum over its children."""
     for node in reversed(nodes):
@@ -128,12 +158,15 @@ def measure(nodes: list[Node]) -> None:
 
 
 def article_of(nodes: list[Node]) -> Node:
-    """The node that holds the article: the largest sum, widened to its equally dense siblings."""
+    """The node that holds the article: the largest sum, widened to its equally dense siblings. Menus inside it are dropped."""
     best = max((n for n in nodes if not n.dropped), key=lambda n: n.sum)
     path = [best]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
+    for node in nodes:
+        if node.link_tags >= MENU_LINKS and node.density < threshold and node.link_chars * 2 > node.chars and node not in path:
+            node.dropped = True
     for outer in reversed(path):
         if outer.tag in ("article", "main"):
             return outer
@@ -170,6 +203,7 @@ def extract_main_text(page: str) -> str:
     builder = TreeBuilder()
     builder.feed(page)
     builder.close()
+    drop_furniture(builder.nodes)
     measure(builder.nodes)
     return text_of(article_of(builder.nodes))
 

@@ -54,9 +54,9 @@ def test_majority_bits_and_line_hashes_equal_bit_by_bit_counts():
     expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 7)
     assert simhash.majority_bits(hashes) % (1 << 64) == expected
     assert simhash.majority_bits([]) == 0
-    alone = lines.simhashes([b"one line of text here"])
-    together = lines.simhashes([b"x" * 700, b"one line of text here", b"another"])
-    assert together[1] == alone[0]
+    alone = lines.least_hashes([b"one line of text here"])
+    together = lines.least_hashes([b"x" * 700, b"one line of text here", b"another"])
+    assert (together[1] == alone[0]).all()
 
 
 def test_repeated_windows_equal_a_search_for_earlier_ones():
@@ -115,3 +115,18 @@ def test_edit_distances_equal_the_full_table():
     for _ in range(500):
         a, b = ("".join(rng.choices("abcé", k=rng.randint(0, 14))) for _ in range(2))
         assert [lines.within_edits(a, b, most) for most in range(15)] == [distance(a, b) <= most for most in range(15)]
+
+
+ARTICLE = "<h1>Harbour</h1>" + "".join(f"<p>Ship number {i} left the harbour early in the morning, with grain for the north.</p>" for i in range(5))
+ARTICLE_TEXT = "Harbour\n" + "\n".join(f"Ship number {i} left the harbour early in the morning, with grain for the north." for i in range(5))
+MENU = "<ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(40)) + "</ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content has-sidebar'>{ARTICLE}</div><div class='sidebar'>Weather today</div></body>",
+    f"<body><div class='layout-sidebar'>{ARTICLE}<div class='sidebar'>Weather today</div></div></body>",
+    f"<body><form action='/'><nav>{MENU}</nav><div>{ARTICLE}</div><div class='comments'>Nice ships!</div></form></body>",
+    f"<body><article>{ARTICLE}{MENU}</article></body>",
+])
+def test_main_text_is_chosen_by_density_and_not_by_names(page):
+    assert main_text.extract_main_text(page) == ARTICLE_TEXT
