@@ -158,3 +158,12 @@ def test_repeated_lines_equal_a_search_over_all_pairs(spark):
                 group = [low if g == high else g for g in group]
     found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r["doc_id"] for r in found.where("n_removed = 1").collect()} == {i for i, g in enumerate(group) if i != g}
+
+
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    spark.createDataFrame([("b1", "nothing like the documents at all")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = spark.createDataFrame([(1, PROSE, 1, 2, 3, 4, 5), (2, PROSE, 1, 2, 3, 4, 5)],
+                                 "doc_id long, text string, first int, first_key int, _quality int, contamination int, id int")
+    for stage, kept in ((stages.keep_good_documents, 2), (stages.keep_one_of_each_group, 1), (stages.drop_contaminated, 2)):
+        left = stage(spark, rows, str(tmp_path))
+        assert left.columns == rows.columns and [tuple(r)[2:] for r in left.collect()] == kept * [(1, 2, 3, 4, 5)]
