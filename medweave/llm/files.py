@@ -44,8 +44,6 @@ class Scratch:
         path = fresh_dir(self.spark, name)
         self._made.append(path)
         df.write.parquet(path)
-        # Spark deletes the shuffle files of a finished step only once the driver's JVM has collected its plan.
-        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
