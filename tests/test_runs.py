@@ -92,3 +92,23 @@ def test_every_order_line_with_text_gets_an_outcome(spark, data_dir, monkeypatch
     lines = annotate_orders(spark, f"{data_dir}/sf0.001").where("medication_name_value is not null")
     counts = lines.agg(F.count("*"), F.count_if(F.col("match_id").isNull() & F.col("reason").isNull())).first()
     assert counts[0] > 0 and counts[1] == 0
+
+
+def test_stream_counts_only_new_lines_in_each_batch(spark, tmp_path):
+    from medweave.streaming.linking import order_stream_intake
+
+    # Made-up order lines: every file repeats one key and brings a new one.
+    schema = "medication_name_value string, form_in_text string, dataset_id string, submission_id string"
+    source, state = str(tmp_path / "lines"), str(tmp_path / "state")
+
+    def arrive(number):
+        rows = [("Aspirin", None, f"d{number % 2}", f"s{number}"), (f"new {number}", "tablet", "d0", f"s{number}")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+
+    for number in (1, 2, 3):
+        arrive(number)
+    order_stream_intake(spark, source, state, str(tmp_path / "checkpoint"))
+    arrive(4)
+    found = order_stream_intake(spark, source, state, str(tmp_path / "checkpoint")).collect()
+    assert {tuple(r) for r in found} == {("aspirin", None, 4, "s1", 2)} | {(f"new {n}", "tablet", 1, f"s{n}", 1) for n in (1, 2, 3, 4)}
+    assert [spark.read.parquet(f"{state}/added={batch}").count() for batch in range(4)] == [2, 2, 2, 2]
