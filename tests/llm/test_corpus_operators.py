@@ -2,11 +2,12 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from medweave.llm import chat, components, contamination, lines, personal_data, quality, secret_scan, simhash, stages, substrings
+from medweave.llm import chat, components, contamination, files, lines, personal_data, quality, secret_scan, simhash, stages, substrings
 
 DOCS = "doc_id long, text string, quality string"
 PROSE = ("The committee met on Tuesday to discuss the new library and its opening hours, and most members agreed that "
@@ -167,3 +168,25 @@ def test_stages_keep_columns_with_any_name(spark, tmp_path):
     for stage, kept in ((stages.keep_good_documents, 2), (stages.keep_one_of_each_group, 1), (stages.drop_contaminated, 2)):
         left = stage(spark, rows, str(tmp_path))
         assert left.columns == rows.columns and [tuple(r)[2:] for r in left.collect()] == kept * [(1, 2, 3, 4, 5)]
+
+
+def test_similar_lines_have_neighbouring_length_classes():
+    for n in range(5, 3000, 7):
+        long, short = lines.length_classes([b"x" * n, b"x" * (n - round(n * (1 - lines.SIMILARITY) - 0.5))])
+        assert (long - short) % lines.CLASSES in (0, 1)
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        found = blocks.getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    table = files.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < deadline:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert table.count() == 7
