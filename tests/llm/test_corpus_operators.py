@@ -4,6 +4,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,31 @@ def test_stages_keep_columns_with_any_name(spark, tmp_path):
         assert left.columns == rows.columns and [tuple(r)[2:] for r in left.collect()] == kept * [(1, 2, 3, 4, 5)]
 
 
+def test_all_lines_with_a_common_passage_are_compared(spark, monkeypatch):
+    # Made-up lines: one long passage, then words of their own, which some take from an earlier line in part.
+    monkeypatch.setattr(lines, "TOGETHER", 50)  # so that keys are compared in several parts
+    rng = random.Random(35)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(4, 10))) for _ in range(900)]
+    passage, own = [rng.choice(words) for _ in range(22)], []
+    for i in range(120):
+        own.append([rng.choice(words) for _ in range(22)])
+        if i % 4 == 3:
+            own[-1][:12] = rng.choice(own[:-1])[:12]
+    texts = [" ".join(passage + rest) for rest in own]
+    coded = [text.encode() for text in texts]
+    least, leader = lines.least_hashes(coded), list(range(len(texts)))
+    for j, b in enumerate(texts):
+        for i, a in enumerate(texts[:j]):
+            same, marks = least[i] == least[j], (least[i] ^ least[j]) % (1 << lines.MARK) == 0
+            found = (same & np.roll(same, -1)).any() and marks.sum() >= lines.AGREEING
+            if found and lines.within_edits(a, b, int(round(max(len(a), len(b)) * 0.2, 6))):
+                old, new = sorted((leader[i], leader[j]), reverse=True)
+                leader = [new if x == old else x for x in leader]
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("n_removed = 0").collect()} == set(leader)
+    assert 1 < len(set(leader)) < len(texts)
+
+
 def test_similar_lines_have_neighbouring_length_classes():
     for n in range(5, 3000, 7):
         long, short = lines.length_classes([b"x" * n, b"x" * (n - round(n * (1 - lines.SIMILARITY) - 0.5))])

@@ -130,3 +130,15 @@ MENU = "<ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(
 ])
 def test_main_text_is_chosen_by_density_and_not_by_names(page):
     assert main_text.extract_main_text(page) == ARTICLE_TEXT
+
+
+def test_edits_of_many_pairs_equal_those_of_single_pairs():
+    rng, pairs = random.Random(4), []
+    for _ in range(600):
+        letters = rng.choice(["ab ", "abcdefghij ", "aé😀 x"])
+        a = "".join(rng.choice(letters) for _ in range(rng.randrange(1, 300)))
+        b = "".join(c if rng.random() > 0.2 else rng.choice([c + rng.choice(letters), "", rng.choice(letters)]) for c in a)
+        pairs.append((a, b))
+    alone = [lines.within_edits(a, b, int(round(max(len(a), len(b)) * 0.2, 6))) for a, b in pairs]
+    assert lines.are_similar(*map(list, zip(*pairs))).tolist() == alone
+    assert 0 < sum(alone) < len(alone)
