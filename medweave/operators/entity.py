@@ -167,24 +167,30 @@ def containment_join(descriptions: DataFrame, text_col: str, concepts: DataFrame
     ``descriptions`` holds distinct texts in ``text_col``; ``concepts`` is
     parsed_concepts output (optionally with a ``_veto_term`` column used for
     vetoes). Returns one row per (description, concept) with n_moieties.
+
+    Many products hold the same ingredients, so descriptions meet each set of
+    phrases once; its concepts are attached to the hits at the end.
     """
     d = (descriptions.dropDuplicates([text_col])
          .withColumn("_dtokens", X.containment_tokens(F.col(text_col)))
          .withColumn("_dlower", F.lower(F.col(text_col))))
-    c = concept_slots(concepts, with_site_form)
-    # Rarest required token among descriptions anchors each concept.
+    tested = ["_phrases", "n_moieties", *(["_c_ca", "_c_cb", "_c_q"] if vetoes else [])]
+    c = cut_lineage(concept_slots(concepts, with_site_form)
+                    .withColumn("_kind", F.sha2(F.to_json(F.struct(*tested)), 256)))
+    kinds = c.select("_kind", "_tokens", *tested).dropDuplicates(["_kind"])
+    # Rarest required token among descriptions anchors each set of phrases.
     freq = (d.select(F.explode(F.array_distinct("_dtokens")).alias("_tok"))
             .groupBy("_tok").agg(F.count(F.lit(1)).alias("_df")))
-    anchored = (c.select("*", F.explode("_tokens").alias("_tok"))
+    anchored = (kinds.select("_kind", F.explode("_tokens").alias("_tok"))
                 .join(freq, "_tok", "left")
                 .withColumn("_df", F.coalesce("_df", F.lit(0)))
-                .groupBy("concept_id", "id_level")
+                .groupBy("_kind")
                 .agg(F.min(F.struct("_df", "_tok")).alias("_a"))
-                .select("concept_id", "id_level", F.col("_a._tok").alias("_anchor")))
+                .select("_kind", F.col("_a._tok").alias("_anchor")))
     # The anchored index is vocabulary-sized: materialise it once for the size checks and the join.
-    c_indexed = cut_lineage(c.join(anchored, ["concept_id", "id_level"], "left"))
-    tokened = c_indexed.where(F.col("_anchor").isNotNull())
-    tokenless = c_indexed.where(F.col("_anchor").isNull())
+    indexed = cut_lineage(kinds.join(anchored, "_kind", "left"))
+    tokened = indexed.where(F.col("_anchor").isNotNull())
+    tokenless = indexed.where(F.col("_anchor").isNull())
     probes = d.select("*", F.explode(F.array_distinct("_dtokens")).alias("_anchor"))
     pairs = probes.join(bounded_broadcast(tokened), "_anchor").drop("_anchor")
     if tokenless.limit(1).count() > 0:
@@ -198,9 +204,11 @@ def containment_join(descriptions: DataFrame, text_col: str, concepts: DataFrame
     hits = pairs.where(contained)
     if vetoes:
         hits = hits.where(~confusable_veto() & ~qualifier_veto())
+    hits = hits.drop("_dtokens", "_dlower", "_phrases", "_tokens")
     w = Window.partitionBy(text_col)
     best = hits.withColumn("_max", F.max("n_moieties").over(w)).where(F.col("n_moieties") == F.col("_max"))
-    return best.drop("_max", "_dtokens", "_dlower", "_phrases", "_tokens")
+    members = c.drop("_tokens", *tested)
+    return cut_lineage(best.drop("_max")).join(bounded_broadcast(members), "_kind").drop("_kind")
 
 
 def with_description_masks(descriptions: DataFrame, text_col: str) -> DataFrame:
@@ -218,7 +226,7 @@ def entity_match(descriptions: DataFrame, text_col: str, concepts: DataFrame, do
     """The single concept agreeing on ingredients, site, form and every extracted strength."""
     d = with_description_masks(descriptions.select(text_col).distinct(), text_col)
     c = with_concept_masks(concepts)
-    hits = cut_lineage(containment_join(d, text_col, c, with_site_form=True))
+    hits = containment_join(d, text_col, c, with_site_form=True)
     texts = with_strengths(hits.select(text_col).distinct(), text_col, dose_forms)
     agreeing = hits.join(texts, text_col).where(strengths_agree(F.col("extracted"), F.col("strengths")))
     w = Window.partitionBy(text_col)
@@ -239,11 +247,8 @@ def ingredient_candidates(descriptions: DataFrame, text_col: str, amp_parsed: Da
                           vmp_parsed: DataFrame) -> DataFrame:
     """Ingredient-only candidates across both levels, keeping the most moieties per description."""
     d = with_description_masks(descriptions.select(text_col).distinct(), text_col)
-    amps = containment_join(d, text_col, with_concept_masks(collapse_identical(amp_parsed)))
-    vmps = containment_join(d, text_col, with_concept_masks(vmp_parsed))
-    both = amps.unionByName(vmps)
-    w = Window.partitionBy(text_col)
-    best = both.withColumn("_max", F.max("n_moieties").over(w)).where(F.col("n_moieties") == F.col("_max"))
+    amps = collapse_identical(amp_parsed)
+    best = containment_join(d, text_col, with_concept_masks(amps.unionByName(vmp_parsed.select(*amps.columns))))
     return best.select(text_col, F.col("id_level").alias("match_level"), F.col("concept_id").alias("match_id"),
                        F.col("term").alias("match_term"), "moieties", "n_moieties")
 

@@ -65,6 +65,33 @@ def test_diluent_and_bracket_rules(spark):
     assert [r["description"] for r in rejected.collect()] == ["adcal and calcium"]
 
 
+def _parsed(spark, rows):
+    slots = ", ".join(f"{s}: string" for s in R.STRENGTH_SLOTS)
+    schema = ("concept_id string, id_level string, term string, moieties array<string>, site string, doseform string, "
+              f"strengths struct<{slots}>")
+    empty = {s: None for s in R.STRENGTH_SLOTS}
+    return spark.createDataFrame([(*row, None, None, empty) for row in rows], schema)
+
+
+def test_products_with_equal_ingredients_are_compared_once(spark, monkeypatch):
+    vmps = _parsed(spark, [(str(i), "VPID", f"ibuprofen {i}mg", ["Ibuprofen"]) for i in range(200)]
+                   + [("900", "VPID", "ibuprofen and codeine", ["Ibuprofen", "Codeine"]), ("901", "VPID", "codeine", ["Codeine"])])
+    amps = _parsed(spark, [("7", "APID", "brand", ["Ibuprofen"]), ("8", "APID", "brand", ["Ibuprofen"])])
+    texts = spark.createDataFrame([("ibuprofen tablets",), ("codeine with ibuprofen",), ("water",)], "description string")
+    indexed, bounded = [], N.bounded_broadcast
+
+    def counted(df, *limit):
+        indexed.append(df.count())
+        return bounded(df, *limit)
+
+    monkeypatch.setattr(N, "bounded_broadcast", counted)
+    found = N.ingredient_candidates(texts, "description", amps, vmps)
+    got = sorted((r["description"], r["match_level"], r["match_id"]) for r in found.collect())
+    assert got == sorted([("codeine with ibuprofen", "VPID", "900"), ("ibuprofen tablets", "APID", "7"),
+                          *(("ibuprofen tablets", "VPID", str(i)) for i in range(200))])
+    assert indexed[0] == 3  # sets of ingredients, not products
+
+
 def _concepts(spark):
     rows = [("a1", "APID", "v1", "t1"), ("a2", "APID", "v1", "t1"), ("a3", "APID", "v1", "t1"),
             ("a4", "APID", "v2", "t1"), ("v1", "VPID", "v1", "t1"), ("v2", "VPID", "v2", "t1"),
