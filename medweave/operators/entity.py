@@ -265,25 +265,24 @@ def resolve_ambiguity(candidates: DataFrame, text_col: str) -> tuple[DataFrame,
     diluents; else also without ingredients found only inside brackets and
     those contained in another. Returns (kept candidates, rejected descriptions).
     """
-    w = Window.partitionBy(text_col)
     first = F.lower(F.get(F.col("moieties"), 0))
     c = candidates.withColumn("_first", first).withColumn("_multi", F.size("moieties") > 1)
-    single = c.where(~F.col("_multi"))
-    s = single.withColumn("_set", F.collect_set("_first").over(w))
-    rule1 = s.where(F.size("_set") == 1)
-    rest = s.where(F.size("_set") > 1).where(~F.col("_first").isin(R.DILUENTS))
-    rest = rest.withColumn("_set2", F.collect_set("_first").over(w))
-    rule2 = rest.where(F.size("_set2") == 1)
-    r3 = (rest.where(F.size("_set2") > 1)
-          .where(F.instr(X.remove_bracketed(F.col(text_col)), F.col("_first")) > 0)
-          .withColumn("_set3", _without_substrings(F.collect_set("_first").over(w))))
-    rule3 = r3.where((F.size("_set3") == 1) & F.array_contains("_set3", F.col("_first")))
-    cols = candidates.columns
-    kept = (c.where(F.col("_multi")).select(*cols)
-            .unionByName(rule1.select(*cols)).unionByName(rule2.select(*cols)).unionByName(rule3.select(*cols)))
-    rejected = (candidates.select(text_col).distinct()
-                .join(kept.select(text_col).distinct(), text_col, "left_anti")
-                .withColumn("reason", F.lit("entity_partial_no_unique_moiety")))
+    # A description has few different ingredients, however many products hold them.
+    found = (c.where(~F.col("_multi")).groupBy(F.col(text_col).alias("_text")).agg(F.collect_set("_first").alias("_all"))
+             .withColumn("_active", F.filter("_all", lambda x: ~x.isin(R.DILUENTS)))
+             .withColumn("_unbracketed", X.remove_bracketed(F.col("_text")))
+             .withColumn("_said", F.filter("_active", lambda x: F.instr(F.col("_unbracketed"), x) > 0))
+             .withColumn("_whole", _without_substrings(F.col("_said"))))
+    settled = (F.when(F.size("_active") == 1, F.col("_active"))
+               .when(F.size("_whole") == 1, F.col("_whole")))
+    found = found.select("_text", (F.size("_all") == 1).alias("_single"), settled.alias("_settled"))
+    # The small side is hashed, so the candidates of a task are never sorted.
+    judged = c.join(found.hint("shuffle_hash"), F.col(text_col).eqNullSafe(F.col("_text")), "left")
+    keep = F.coalesce(F.col("_multi") | F.col("_single") | F.array_contains("_settled", F.col("_first")), F.lit(False))
+    judged = judged.select(*candidates.columns, keep.alias("_keep"))
+    kept = judged.where("_keep").drop("_keep")
+    rejected = (judged.groupBy(text_col).agg(F.max("_keep").alias("_kept")).where(~F.col("_kept"))
+                .select(text_col, F.lit("entity_partial_no_unique_moiety").alias("reason")))
     return kept, rejected
 
 

@@ -92,6 +92,13 @@ def test_products_with_equal_ingredients_are_compared_once(spark, monkeypatch):
     assert indexed[0] == 3  # sets of ingredients, not products
 
 
+def test_candidates_are_settled_without_sorting_them(spark):
+    rows = [("ibuprofen", "VPID", str(i), "ibuprofen", ["Ibuprofen"], 1) for i in range(50)]
+    kept, _ = N.resolve_ambiguity(_candidates(spark, rows), "description")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 50 and "Window" not in plan and "SortMergeJoin" not in plan
+
+
 def _concepts(spark):
     rows = [("a1", "APID", "v1", "t1"), ("a2", "APID", "v1", "t1"), ("a3", "APID", "v1", "t1"),
             ("a4", "APID", "v2", "t1"), ("v1", "VPID", "v1", "t1"), ("v2", "VPID", "v2", "t1"),
