@@ -18,3 +18,12 @@ def test_blocked_descriptions_are_found_once_for_each_key(spark, tmp_path):
     assert "med_orders" not in _plan_of(result.where("blocked"))
     assert {r.original_description: r.blocked for r in result.collect()} == {
         "vitamin tablets": True, "10mg": False, "aspirin 75mg tablets": False}
+
+
+def test_texts_are_stripped_once_for_each_description(spark, tmp_path):
+    _orders(spark, tmp_path)
+    for name, word in (("form", "Tablets"), ("unit_of_measure", "mg")):
+        spark.createDataFrame([("1", word)], "id string, DESC string").write.parquet(f"{tmp_path}/{name}.parquet")
+    result = jobs.strip_to_ingredient(spark, str(tmp_path), str(tmp_path / "out"))
+    assert "med_orders" not in _plan_of(result.where("NOT has_ingredient"))
+    assert {r.original_description for r in result.collect()} == {"vitamin tablets", "10mg", "aspirin 75mg tablets"}
