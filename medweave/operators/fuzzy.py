@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from medweave.functions import similarity as S
 from medweave.functions import text as X
-from medweave.operators.closest import close_by_lite
+from medweave.operators.closest import best_by_weight, close_by_lite
 from medweave.operators.vocabulary import BROADCAST_ROW_LIMIT, num, within_rows, with_order
 from medweave.session import cut_lineage, ship_package
 
@@ -301,8 +301,11 @@ def score_given_pairs(pairs: DataFrame, left: str, right: str, measure: str, out
 
 def top_scoring(candidates: DataFrame, key: str, text_col: str, term_col: str, measure: str = "weighted") -> DataFrame:
     """Score candidates of each key and keep every candidate tied for the best score."""
-    scored = score_given_pairs(candidates, text_col, term_col, measure, "confidence_score")
-    from pyspark.sql.window import Window
+    if measure == "weighted" and key == text_col:
+        best = best_by_weight(candidates, text_col, term_col).withColumnRenamed("score", "confidence_score")
+        scored = candidates.join(best, [text_col, term_col])
+    else:
+        scored = score_given_pairs(candidates, text_col, term_col, measure, "confidence_score")
     w = Window.partitionBy(key)
     return (scored.withColumn("_max", F.max("confidence_score").over(w))
             .where(F.col("confidence_score") == F.col("_max")).drop("_max"))

@@ -77,3 +77,10 @@ def test_strict_runs_stop_on_a_repeating_vocabulary(spark, data_dir):
 def test_distinct_descriptions_ignore_case_and_nulls(spark):
     orders = spark.createDataFrame([("Aspirin",), ("ASPIRIN",), (None,), ("",), ("aspirin ",)], "medication_name_value string")
     assert sorted(r[0] for r in jobs.distinct_texts(orders).collect()) == ["", "aspirin", "aspirin "]
+
+
+def test_top_scoring_keeps_all_ties_of_a_text(spark):
+    names = ["oxazepam 10mg", "OXAZEPAM 10mg", "oxazepam 25mg capsules", "zinc"]
+    rows = spark.createDataFrame([(t, n) for t in ("oxazepam 10 mg", "zinc oxide") for n in names] + [("zinc", None)], "t string, n string")
+    got = {(r.t, r.n) for r in Z.top_scoring(rows, "t", "t", "n").collect()}
+    assert got == {("oxazepam 10 mg", names[0]), ("oxazepam 10 mg", names[1]), ("zinc oxide", "zinc")}
